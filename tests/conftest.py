@@ -7,7 +7,8 @@ from tessera.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="tessera-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="tessera-tests",
+                            extra={"spark.driver.memory": "6g"})
     yield session
     session.stop()
 
