@@ -1,0 +1,40 @@
+"""Exact top-k selection over score matrices, for use inside pandas tasks.
+
+Rows of a score matrix are ranked by score descending, ties by id
+ascending.  Selection is linear per row (a partial partition finds the k-th
+score); only rows with a tie straddling the cut are sorted one by one, so
+ties never make the answer depend on memory order.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``scores`` (m x n), the ``min(k, n)`` best entries as
+    (ids, scores), both m x k' and ordered best first.  ``ids`` is either
+    one id per column (n,) or one per entry (m x n); NaN scores rank last."""
+    m, n = scores.shape
+    ids = np.broadcast_to(ids, (m, n))
+    kk = min(k, n)
+    if m == 0 or kk == 0:
+        return np.empty((m, kk), dtype=ids.dtype), np.empty((m, kk), dtype=np.float64)
+    s = np.where(np.isnan(scores), -np.inf, scores)
+    threshold = np.partition(s, n - kk, axis=1)[:, n - kk]
+    keep = s >= threshold[:, None]
+    counts = keep.sum(axis=1)
+    out_ids = np.empty((m, kk), dtype=ids.dtype)
+    out_scores = np.empty((m, kk), dtype=np.float64)
+    plain = counts == kk
+    if plain.any():
+        rows = np.nonzero(plain)[0]
+        cols = np.nonzero(keep[rows])[1].reshape(len(rows), kk)
+        out_ids[rows] = np.take_along_axis(ids[rows], cols, axis=1)
+        out_scores[rows] = np.take_along_axis(s[rows], cols, axis=1)
+    for r in np.nonzero(~plain)[0]:
+        cand = np.nonzero(keep[r])[0]
+        best = cand[np.lexsort((ids[r, cand], -s[r, cand]))[:kk]]
+        out_ids[r], out_scores[r] = ids[r, best], s[r, best]
+    order = np.lexsort((out_ids, -out_scores), axis=1)
+    return np.take_along_axis(out_ids, order, axis=1), np.take_along_axis(out_scores, order, axis=1)
