@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +56,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.count("doc_id").cast("long").alias("documents"))
 
 
+def bigram_counts(docs: DataFrame) -> DataFrame:
+    """Per (lang, bigram): occurrences and distinct documents, where a bigram
+    is two tokens adjacent after stop-word removal, joined by one space."""
+    grams = NGram(n=2, inputCol="tokens", outputCol="grams").transform(
+        docs.select("doc_id", "lang", tokens("text").alias("tokens")))
+    per_doc = (grams.select("doc_id", "lang", F.explode("grams").alias("bigram"))
+                    .groupBy("doc_id", "lang", "bigram").agg(F.count(F.lit(1)).alias("n")))
+    return per_doc.groupBy("lang", "bigram").agg(F.sum("n").cast("long").alias("occurrences"),
+                                                 F.count("doc_id").cast("long").alias("documents"))
+
+
 def top_tfidf_terms(docs: DataFrame, top: int = TOP_TERMS,
                     min_df: int = MIN_DOCUMENT_FREQUENCY) -> DataFrame:
     """The ``top`` terms of each document by tf * ln((N + 1) / (df + 1)),
@@ -150,6 +161,10 @@ def document_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(read_table(spark, data_dir, "documents"))
 
 
+def document_bigrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bigram_counts(read_table(spark, data_dir, "documents"))
+
+
 def document_top_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_tfidf_terms(read_table(spark, data_dir, "documents"))
 
@@ -191,3 +206,16 @@ w AS (
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY weight DESC, term) AS rank FROM w)
 SELECT doc_id, term, weight, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
 """
+
+DOCUMENT_BIGRAMS_SQL = """
+WITH t AS (
+  SELECT doc_id, lang,
+         list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[^\\p{L}\\p{Nd}]+'),
+                     lambda x: x <> '' AND x NOT IN ('the', 'a', 'an', 'and', 'or', 'of', 'to', 'in', 'is', 'it', 'for',
+                                                'on', 'with', 'as', 'at', 'by', 'that', 'this', 'be', 'are',
+                                                'was')) AS toks
+  FROM documents),
+g AS (SELECT doc_id, lang, toks, unnest(range(1, len(toks))) AS i FROM t)
+SELECT lang, toks[i] || ' ' || toks[i + 1] AS bigram, COUNT(*) AS occurrences, COUNT(DISTINCT doc_id) AS documents
+FROM g GROUP BY lang, bigram
+"""
