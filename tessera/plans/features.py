@@ -6,6 +6,10 @@
 * Scaled features: standard, min-max and max-abs scaling and unit-norm
   vectors of the imputed numeric columns.  Scalers learn their statistics in
   one distributed summary pass each; the transform is row-local.
+* Formula features: an R-style formula (categories one-hot coded, one slot
+  per level seen when fitting, unseen levels all zeros; an interaction term), a degree-2 polynomial expansion
+  of two amounts, and automatic indexing of the vector slots that take few
+  values.
 * Chi-square selection: every categorical column indexed by frequency and
   tested against the default label; the contingency counts are aggregated
   across partitions, so only (feature, value, label) counts meet.
@@ -19,8 +23,9 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import (Bucketizer, MaxAbsScaler, MinMaxScaler, Normalizer, QuantileDiscretizer,
-                                StandardScaler, StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (Bucketizer, MaxAbsScaler, MinMaxScaler, Normalizer, PolynomialExpansion,
+                                QuantileDiscretizer, RFormula, StandardScaler, StringIndexer, VectorAssembler,
+                                VectorIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +92,30 @@ def scaled_features(loans: DataFrame, columns: list[str] = SCALED_COLUMNS) -> Da
     return out.select("id", *[vector_to_array(c).alias(c) for c in ("standard", "min_max", "max_abs", "unit")])
 
 
+# Default label from grade, home ownership, the two amounts and their product.
+LOAN_FORMULA = "label ~ grade + home_ownership + loan_amnt + annual_inc + loan_amnt:annual_inc"
+POLYNOMIAL_COLUMNS = ["loan_amnt", "annual_inc"]
+MAX_INDEXED_CATEGORIES = 10
+
+
+def formula_features(loans: DataFrame, formula: str = LOAN_FORMULA) -> DataFrame:
+    """Per loan: the label, the formula's feature vector, the degree-2
+    expansion of (loan_amnt, annual_inc) as (a, a^2, b, ab, b^2), and the
+    formula vector with every slot of at most ten distinct values replaced
+    by its value's index."""
+    frame = impute_median_mode(loans).select(
+        "id", "grade", "home_ownership", *[F.col(c).cast("double").alias(c) for c in POLYNOMIAL_COLUMNS],
+        is_default().cast("double").alias("label"))
+    pipe = Pipeline(stages=[
+        RFormula(formula=formula, featuresCol="formula", labelCol="_label", handleInvalid="keep"),
+        VectorAssembler(inputCols=POLYNOMIAL_COLUMNS, outputCol="_pair"),
+        PolynomialExpansion(degree=2, inputCol="_pair", outputCol="polynomial"),
+        VectorIndexer(inputCol="formula", outputCol="indexed", maxCategories=MAX_INDEXED_CATEGORIES,
+                      handleInvalid="keep")])
+    out = pipe.fit(frame).transform(frame)
+    return out.select("id", "label", *[vector_to_array(c).alias(c) for c in ("formula", "polynomial", "indexed")])
+
+
 def chi_square_selection(loans: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Per categorical column: Pearson chi-square statistic of its
     contingency table with the default label, degrees of freedom, p-value
@@ -117,6 +146,10 @@ def loan_scaled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_features(read_table(spark, data_dir, "loans"))
 
 
+def loan_formula_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formula_features(read_table(spark, data_dir, "loans"))
+
+
 def loan_chi_square_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square_selection(read_table(spark, data_dir, "loans"))
 

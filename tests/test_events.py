@@ -51,6 +51,40 @@ def test_rate_limit_example(spark):
     assert out[-1]["window_start"] == t0 + dt.timedelta(hours=1)
 
 
+def _brute_rate_limit(rows, limit, window):
+    out = {}
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[0], []).append(r)
+    for reqs in by_user.values():
+        start, count = None, 0
+        for u, e, ts, rec in sorted(reqs, key=lambda r: (r[2], r[3], r[1])):
+            if start is None or ts >= start + window:
+                start, count = ts, 0
+            count += 1
+            out[e] = (start, count <= limit, max(limit - count, 0))
+    return out
+
+
+def test_rate_limit_across_batch_edges(spark):
+    import random
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 2)
+    # One customer with most of the requests, several small ones; equal
+    # times so that the received_at and event_id tie-breaks matter.
+    users = ["hot"] * 60 + [f"u{i}" for i in range(12)] * 3
+    rows = [(u, f"e{i:04d}", t0 + dt.timedelta(minutes=rng.randint(0, 300)),
+             t0 + dt.timedelta(seconds=rng.randint(0, 2))) for i, u in enumerate(users)]
+    df = spark.createDataFrame(rows, "user_id string, event_id string, event_ts timestamp, received_at timestamp")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r["event_id"]: (r["window_start"], r["allowed"], r["remaining"])
+               for r in ev.rate_limit(df, limit=4, window_s=3600).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == _brute_rate_limit(rows, 4, dt.timedelta(hours=1))
+
+
 def _split_events(spark, data_dir, parts):
     """Writes the click-stream rows, in arrival order, as several files."""
     root = tempfile.mkdtemp(prefix="events-parts-", dir="/tmp")

@@ -105,3 +105,20 @@ def test_gaussian_mixture_laws(spark, request, which):
     assert math.isclose(sum(r["weight"] for r in rows), 1.0, rel_tol=1e-9)
     n = duck_frame(data_dir, "SELECT COUNT(*) FROM loans")[0][0][0]
     assert sum(r["loans"] for r in rows) == n
+
+
+def test_formula_features(spark, odd):
+    rows = features.loan_formula_features_job(spark, odd).collect()
+    grades = {r[0] for r in duck_frame(odd, "SELECT DISTINCT grade FROM loans")[0]}
+    homes = {r[0] for r in duck_frame(odd, "SELECT DISTINCT home_ownership FROM loans")[0]}
+    assert len(rows) == duck_frame(odd, "SELECT COUNT(*) FROM loans")[0][0][0]
+    for r in rows:
+        a, b = r["polynomial"][0], r["polynomial"][2]
+        assert r["polynomial"] == pytest.approx([a, a * a, b, a * b, b * b], rel=1e-12)
+        f = r["formula"]
+        # Every level seen in fitting has a slot; an unseen level codes as all zeros.
+        assert len(f) == len(grades) + len(homes) + 3
+        assert f[-3:] == pytest.approx([a, b, a * b], rel=1e-12)
+        # One-hot slots take the values 0 and 1, which index to themselves.
+        assert r["indexed"][:-3] == f[:-3]
+        assert r["label"] in (0.0, 1.0)
