@@ -1,0 +1,35 @@
+"""Connected components of large graphs by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.common import materialise
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): for every node of ``edges`` (columns a, b) the
+    smallest node it can reach.
+
+    Each round first hangs the larger neighbours of every node on its smallest
+    neighbour, then each node and its smaller neighbours.  The graph shrinks to
+    stars in a number of rounds that grows with the logarithm of its longest
+    path.  Minima are aggregated before they are joined back, so a node with
+    very many neighbours is never gathered in one place."""
+    edges = materialise(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while True:
+        before = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        around = _both_ways(edges)
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        edges = materialise(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct())
+        if edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() == before:
+            roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
