@@ -25,6 +25,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """All columns as the single column ``row``, so that columns which an
+    operator adds can't clash with them."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

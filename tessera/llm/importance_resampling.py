@@ -21,7 +21,7 @@ further columns are left as they are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_text import LOWER, WORDS_AND_MARKS, mixed, running, slices, tokens
-from tessera.llm.common import limit_arrow_batches, materialise, unit_uniform
+from tessera.llm.common import limit_arrow_batches, materialise, unit_uniform, whole_rows
 from tessera.sources.tables import read_table
 
 BUCKET_BITS = 16
@@ -144,18 +144,23 @@ def sample_size(weighted: DataFrame, sample: DataFrame) -> int:
     return weighted.where(F.col("weight") >= F.lit(float(cut))).count()
 
 
-def _draw(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column, float]:
-    """All documents' weights and keys, the key of a text, and the least key drawn."""
+def _draw(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Callable[[Column, Column], Column], float]:
+    """All documents' weights and keys, the key as a function of id and text,
+    and the least key drawn."""
+    docs = docs.select("doc_id", "text")
     limit_arrow_batches(docs.sparkSession)
     sample = labelled_sample(labels)
     ratios = log_ratios(docs, sample)
-    noise = -F.log(-F.log(unit_uniform("doc_id", F.length("text"), seed=NOISE_SEED)))
-    keyed = (docs.select("doc_id", log_weight(F.col("text"), ratios).alias("weight"), noise.alias("noise"))
-             .select("doc_id", "weight", (F.col("weight") + F.col("noise")).alias("key")))
-    keyed = materialise(keyed)
+
+    def noise(doc_id: Column, text: Column) -> Column:
+        return -F.log(-F.log(unit_uniform(doc_id, F.length(text), seed=NOISE_SEED)))
+
+    keyed = materialise(docs.select("doc_id", log_weight(F.col("text"), ratios).alias("weight"),
+                                    noise(F.col("doc_id"), F.col("text")).alias("noise"))
+                        .select("doc_id", "weight", (F.col("weight") + F.col("noise")).alias("key")))
     k = sample_size(keyed, sample)
     least = kth_largest(keyed.where("key IS NOT NULL"), "key", k) if k else float("inf")
-    return keyed, log_weight(F.col("text"), ratios) + noise, least
+    return keyed, lambda doc_id, text: log_weight(text, ratios) + noise(doc_id, text), least
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -168,7 +173,8 @@ def resample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The drawn documents, all columns unchanged.  Weights are computed anew
     while the texts stream past, which is cheaper than shuffling the texts."""
     _, key, least = _draw(docs, labels)
-    return docs.withColumn("_key", key).where(F.col("_key") >= F.lit(least)).select(*docs.columns)
+    return (whole_rows(docs).withColumn("key", key(F.col("row.doc_id"), F.col("row.text")))
+            .where(F.col("key") >= F.lit(least)).select("row.*"))
 
 
 def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

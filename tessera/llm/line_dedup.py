@@ -23,7 +23,8 @@ compared for equal words.
 
 Defined cases: null texts have no lines and stay null; repeated rows (same id
 and text) count as one document and are cleaned alike; an empty table gives an
-empty result; further columns pass through unchanged.
+empty result; further columns pass through unchanged, save that columns named
+``removed_lines`` or ``kept_in`` would appear twice.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.byte_text import SequenceHash, mixed, slices, tokens
-from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise
+from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
 from tessera.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -190,18 +191,17 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and two more columns:
     ``removed_lines``, their numbers from 0, and ``kept_in``, the ids of the
     documents that hold the lines which stay."""
-    named = docs.withColumn("_text_version", F.xxhash64("text"))
-    known = named.select("doc_id", F.col("_text_version").alias("version"), "text")
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     gone = materialise(repeated_lines(known)
                        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
                        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"),
                             F.sort_array(F.collect_set("kept.doc_id")).alias("kept_in")))
     gone = broadcast_if_small(gone)
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    same = named["doc_id"].eqNullSafe(F.col("_id")) & (named["_text_version"] == F.col("_version"))
-    return (named.join(gone, same, "left")
-            .select(*[text.alias(c) if c == "text" else named[c] for c in docs.columns], "removed_lines", "kept_in"))
+    left = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_version"))
+    return (whole_rows(docs).join(gone, same, "left")
+            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "removed_lines", "kept_in"))
 
 
 def clean_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

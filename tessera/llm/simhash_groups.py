@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise
+from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
 from tessera.llm.components import connected_components
 from tessera.sources.tables import read_table
 
@@ -68,6 +68,10 @@ def as_hex(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def _bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed value, it would count the magnitude's bits
+
+
 def _reach(values: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all fingerprints of a list that are joined by steps
     of at most MAX_BITS bits."""
@@ -78,7 +82,7 @@ def _reach(values: np.ndarray) -> list[tuple[int, int]]:
         while front:
             at = front.pop()
             rest = np.flatnonzero(left)
-            near = rest[np.bitwise_count(values[rest] ^ values[at]) <= MAX_BITS]
+            near = rest[_bits_apart(values[rest], values[at]) <= MAX_BITS]
             left[near] = False
             front += near.tolist()
             links += [(int(values[at]), int(values[i])) for i in near]
@@ -93,7 +97,7 @@ def _link_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, end = np.append(0, cuts), np.append(cuts, len(values))
         pair = end - start == 2
         x, y = values[start[pair]], values[start[pair] + 1]
-        near = np.bitwise_count(x ^ y) <= MAX_BITS
+        near = _bits_apart(x, y) <= MAX_BITS
         a.append(x[near])
         b.append(y[near])
         for s, e in zip(start[end - start > 2].tolist(), end[end - start > 2].tolist()):
@@ -160,15 +164,15 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     gone = rows.where(~place.eqNullSafe(F.col("_kept"))).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
     again = rows.where(place.eqNullSafe(F.col("_kept")) & (F.col("_n") > 1)).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
 
-    named = docs.withColumn("_text_version", F.xxhash64("text"))
-    same = named["doc_id"].eqNullSafe(F.col("_id")) & (named["_text_version"] == F.col("_version"))
+    named = whole_rows(docs).withColumn("version", F.xxhash64("row.text"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     left = named.join(broadcast_if_small(materialise(gone)), same, "left_anti")
     again = materialise(again)
     if again.isEmpty():
-        return left.select(*docs.columns)
+        return left.select("row.*")
     again = broadcast_if_small(again)
-    once = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "_text_version"])
-    return left.join(again, same, "left_anti").unionAll(once).select(*docs.columns)
+    once = left.join(again, same, "left_semi").withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "version"]).drop("id")
+    return left.join(again, same, "left_anti").unionAll(once).select("row.*")
 
 
 def group_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import broadcast_if_small, materialise, word_count
+from tessera.llm.common import broadcast_if_small, materialise, whole_rows, word_count
 from tessera.operators.prefix import running_totals
 from tessera.sources.tables import read_table
 
@@ -134,12 +134,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     sizes = materialise(docs.select("source", "doc_id", word_count(F.col("text")).alias("size"))
                         .select("source", "size", _position(F.col("doc_id"), F.col("size")).alias("position")))
     cuts = broadcast_if_small(mixing_cuts(sizes).select(F.col("source").alias("_s"), F.col("cuts").alias("_cuts")))
-    size = word_count(docs["text"])
-    times = _times_taken(_position(docs["doc_id"], size), F.col("_cuts"))
-    return (docs.join(cuts, docs["source"].eqNullSafe(F.col("_s")))
-            .withColumn("_times", F.when(size > 0, times).otherwise(0)).where("_times > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[docs[c] for c in docs.columns]))
+    size = word_count(F.col("row.text"))
+    times = _times_taken(_position(F.col("row.doc_id"), size), F.col("_cuts"))
+    return (whole_rows(docs).join(cuts, F.col("row.source").eqNullSafe(F.col("_s")))
+            .select("row", F.when(size > 0, times).otherwise(0).alias("times")).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def document_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
