@@ -30,12 +30,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -48,7 +48,7 @@ from tessera.sources.tables import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Word paths and pair weights that a Python worker keeps.
-KEPT_PATHS, KEPT_PAIRS = 700_000, 700_000
+KEPT_PATHS, KEPT_PAIRS = 300_000, 700_000
 SPELLING_SCORE = -1e6
 
 
@@ -86,16 +86,18 @@ class Transducer:
         self.alphabet = {c for p in pieces for c in p}
         self.foreign = lambda word: not self.alphabet.issuperset(word)
         self.known_parts = lambda word: ["".join(g) for _, g in groupby(word, self.alphabet.__contains__)]
-        # All pieces that end at a place are found in one pass over a word.
-        self.machine = ahocorasick.Automaton()
-        for piece in self.alphabet.union(pieces):
-            self.machine.add_word(piece, (len(piece), piece))
-        self.machine.make_automaton()
+        # Arcs of the piece machine: every piece, and every single character,
+        # spelled in bytes if it is no piece; and how long arcs can be by their first two characters.
+        self.arcs = {p: np.array(ids, np.int32).tobytes() for p, ids in self._arc_ids()}
+        self.reach: dict[str, int] = {}
+        for p in self.arcs:
+            self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
         joined = {c for p in pieces if len(p) > 1 for c in p}
         # Characters that no longer piece contains stand alone, as do the words around them.
         alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
         self.words = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self.paths = _Paths(self)
+        self.paths: dict[str, bytes] = {}
+        self.batch = _WordBatch(self) if self.vocabulary.merges else None
 
     def normalise(self, text: str) -> str:
         return MARK + text.replace(" ", MARK) if text else ""
@@ -128,16 +130,41 @@ class Transducer:
         if self.foreign(word):
             # Nothing spans a character that no piece contains.
             return [p for part in self.known_parts(word) for p in (self.shortest_path(part) if part[0] in self.alphabet else part)]
-        cost, last, pairs = [0.0] + [inf] * len(word), [""] * (len(word) + 1), self.pairs
-        merges = self.vocabulary.merges
-        for end, (size, piece) in self.machine.iter(word):
-            end += 1
-            before = cost[end - size]
-            if before < cost[end]:
-                at = last[end - size]
-                total = pairs.get((at, piece)) if merges else None
-                total = before + (self.weight(at, piece) if total is None else total)
-                if total < cost[end]:
+        return self._free_path(word) if self.vocabulary.merges else self._least_path(word)
+
+    def _free_path(self, word: str) -> list[str]:
+        """With weights of zero and infinity any complete path is the least:
+        follow the longest arcs, and step back where none goes on.  Merging has
+        one result for each beginning of a word, so a place is left for good."""
+        arcs, pairs, reach, end = self.arcs, self.pairs, self.reach, len(word)
+        path, last, at, dead = [], "", 0, set()
+        size = reach.get(word[:2], 1)
+        while at < end:
+            while size:
+                piece = word[at:at + size]
+                if piece in arcs and at + size not in dead:
+                    weight = pairs.get((last, piece))
+                    if not (self.weight(last, piece) if weight is None else weight):
+                        break
+                size -= 1
+            if size:
+                path.append(piece)
+                at += size
+                size = min(reach.get(word[at:at + 2], 1), end - at)
+            else:
+                dead.add(at)
+                size = len(path.pop())
+                at -= size
+                size -= 1
+            last = path[-1] if path else ""
+        return path
+
+    def _least_path(self, word: str) -> list[str]:
+        cost, last = [0.0] + [inf] * len(word), [""] * (len(word) + 1)
+        for at in range(len(word)):
+            for end in range(at + 1, min(at + self.reach.get(word[at:at + 2], 1), len(word)) + 1):
+                piece = word[at:end]
+                if piece in self.arcs and (total := cost[at] + self.weight(last[at], piece)) < cost[end]:
                     cost[end], last[end] = total, piece
         path, end = [], len(word)
         while end:
@@ -145,32 +172,116 @@ class Transducer:
             end -= len(last[end])
         return path[::-1]
 
-    def spell(self, pieces: Iterable[str]) -> list[int]:
-        out, v = [], self.vocabulary
-        for p in pieces:
-            if p in v.pieces:
-                out.append(v.pieces[p][0])
-            else:
-                out += [v.spelled[b] for b in p.encode()] if v.spelled else [v.unknown]
-        return out
+    def spell(self, character: str) -> list[int]:
+        v = self.vocabulary
+        return [v.spelled[b] for b in character.encode()] if v.spelled else [v.unknown]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as packed 32-bit integers."""
-        return b"".join([self.paths[w] for w in self.words.findall(self.normalise(text))])
+    def _arc_ids(self) -> Iterator[tuple[str, list[int]]]:
+        pieces = self.vocabulary.pieces
+        yield from ((p, [i]) for p, (i, _) in pieces.items())
+        yield from ((c, self.spell(c)) for c in self.alphabet if c not in pieces)
 
+    def packed(self, word: str) -> bytes:
+        """Ids of a word's path as packed 32-bit integers."""
+        return b"".join([self.arcs.get(p) or np.array(self.spell(p), np.int32).tobytes() for p in self.shortest_path(word)])
 
-class _Paths(dict):
-    """Packed ids of each word met so far."""
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """Packed ids of each text.  Words not met before are composed with the
+        machine together."""
+        split = [self.words.findall(self.normalise(t or "")) for t in texts]
+        ids = [list(map(self.paths.get, words)) for words in split]
+        new = list({w for words, known in zip(split, ids) if None in known for w, i in zip(words, known) if i is None})
+        fresh = dict(zip(new, self.batch.packed(new) if self.batch else map(self.packed, new)))
+        if len(self.paths) < KEPT_PATHS:
+            self.paths.update(fresh)
+        return [None if t is None else b"".join([fresh[w] if i is None else i for w, i in zip(words, known)] if None in known else known)
+                for t, words, known in zip(texts, split, ids)]
 
-    def __init__(self, transducer: Transducer):
-        super().__init__()
-        self.transducer = transducer
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.transducer.spell(self.transducer.shortest_path(word)), np.int32).tobytes()
-        if len(word) <= 64 and len(self) < KEPT_PATHS:
-            self[word] = ids
-        return ids
+class _WordBatch:
+    """The free paths of many words at once.
+
+    All words advance together: from every place reached so far, the pieces
+    that start there are followed character by character through a tree, and
+    those that cost nothing after the last piece reach new places."""
+
+    LETTERS, LENGTH, SLOTS = 256, 40, 1 << 20
+
+    def __init__(self, transducer: Transducer):
+        self.transducer, pieces = transducer, transducer.vocabulary.pieces
+        often = [c for c, _ in Counter(c for p in pieces for c in p).most_common() if c in pieces][:self.LETTERS - 1]
+        self.code = np.zeros(0x110000, np.uint8)
+        self.code[[ord(c) for c in often]] = np.arange(1, len(often) + 1)
+        usual, nodes = set(often), {"": 0}
+        self.names = [""] + [p for p in pieces if usual.issuperset(p)]
+        for p in self.names:
+            for i in range(1, len(p) + 1):
+                nodes.setdefault(p[:i], len(nodes))
+        self.child = np.zeros((len(nodes), self.LETTERS), np.int32)
+        for p, node in nodes.items():
+            if p:
+                self.child[nodes[p[:-1]], self.code[ord(p[-1])]] = node
+        self.piece = np.zeros(len(nodes), np.int32)
+        self.piece[[nodes[p] for p in self.names]] = np.arange(len(self.names))
+        self.size = np.array([len(p) for p in self.names])
+        self.id = np.array([0] + [pieces[p][0] for p in self.names[1:]], np.int32)
+        # Pair weights met before: a pair's number and whether it is free.
+        self.pair, self.free = np.full(self.SLOTS, -1), np.zeros(self.SLOTS, bool)
+
+    def follows(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Which pieces cost nothing after the last ones."""
+        pair = last.astype(np.int64) * len(self.names) + piece
+        slot = (pair * 0x9E3779B1 >> 12) % self.SLOTS
+        free = self.free[slot]
+        unknown = np.flatnonzero(self.pair[slot] != pair)
+        if len(unknown):
+            missing, at = np.unique(pair[unknown], return_inverse=True)
+            found = np.array([self.transducer.weight(self.names[p // len(self.names)], self.names[p % len(self.names)]) == 0
+                              for p in missing.tolist()])
+            free[unknown] = found[at]
+            self.pair[slot[unknown]], self.free[slot[unknown]] = pair[unknown], free[unknown]
+        return free
+
+    def packed(self, words: list[str]) -> list[bytes]:
+        length = np.array([len(w) for w in words], np.int64)
+        code = self.code[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        ends = np.cumsum(length)
+        strange = np.diff(np.append(0, np.append(0, np.cumsum(code == 0))[ends])) > 0
+        out = [self.transducer.packed(words[i]) if odd else b"" for i, odd in enumerate((strange | (length > self.LENGTH)).tolist())]
+        usual = np.flatnonzero(~strange & (length <= self.LENGTH))
+        if not len(usual):
+            return out
+        length = length[usual]
+        places = np.arange(length.max())
+        letters = np.where(places < length[:, None], code[np.minimum((ends[usual] - length)[:, None] + places, len(code) - 1)], 0)
+        last = np.full((len(usual), len(places) + 1), -1, np.int32)
+        last[:, 0] = 0
+        for at in places:
+            row = np.flatnonzero(at < length)
+            node = np.zeros(len(row), np.int32)
+            for end in range(at + 1, len(places) + 1):
+                node = self.child[node, letters[row, end - 1]]
+                row, node = row[node > 0], node[node > 0]
+                if not len(row):
+                    break
+                piece = self.piece[node]
+                new = (piece > 0) & (last[row, end] < 0)
+                to, piece = row[new], piece[new]
+                free = self.follows(last[to, at], piece)
+                last[to[free], end] = piece[free]
+        # Read the paths from their ends; each word's ids then lie together at the right edge.
+        ids, used = np.zeros(last.shape, np.int32), np.zeros(len(usual), np.int64)
+        row, at = np.arange(len(usual)), length.copy()
+        while len(row):
+            piece = last[row, at[row]]
+            used[row] += 1
+            ids[row, -used[row]] = self.id[piece]
+            at[row] -= self.size[piece]
+            row = row[at[row] > 0]
+        packed, width = ids.tobytes(), 4 * ids.shape[1]
+        for i, (word, n) in enumerate(zip(usual.tolist(), used.tolist())):
+            out[word] = packed[(i + 1) * width - 4 * n:(i + 1) * width]
+        return out
 
 
 _compiled: dict[str, Transducer] = {}
@@ -188,12 +299,13 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         machine = compiled(vocabulary)
-        ids = [None if t is None else machine.encode(t) for t in texts.to_pylist()]
+        ids = machine.encode(texts.to_pylist())
         ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids], pa.bool_()))
 
-    return encode_texts(text)
+    # Else Spark would encode anew for each use of the ids.
+    return encode_texts.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
