@@ -24,6 +24,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,32 +129,40 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 _counters: dict[int, Counter] = {}
 
 
-def _counter(ranks: dict[bytes, int]) -> Counter:
-    """The worker's counter of a vocabulary; it outlives a batch."""
-    key = id(ranks)
-    if key not in _counters:
-        _counters[key] = Counter(ranks)
-    return _counters[key]
+def _counter(name: int, ranks: dict[bytes, int]) -> Counter:
+    """The worker's counter of a vocabulary; it outlives a task."""
+    if name not in _counters:
+        _counters[name] = Counter(ranks)
+    return _counters[name]
+
+
+def _name(ranks: dict[bytes, int]) -> int:
+    return zlib.crc32(repr(sorted(ranks.items())).encode())
 
 
 def build_trees(text: Column, ranks: dict[bytes, int]) -> Column:
     """The segment tree of each text."""
+    name = _name(ranks)
+
     @F.arrow_udf(TREE)
     def build(texts: pa.Array) -> pa.Array:
-        counter = _counter(ranks)
+        counter = _counter(name, ranks)
         trees = [None if t is None else SegmentTree.build(t, counter) for t in texts.to_pylist()]
         return pa.array([t and {"chars": t.chars, "tokens": t.tokens} for t in trees],
                         pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))]))
 
-    return build(text)
+    # Else Spark would build a tree anew for each use.
+    return build.asNondeterministic()(text)
 
 
 def apply_edits(text: Column, tree: Column, edits: Column, ranks: dict[bytes, int]) -> Column:
     """struct<text, tree, encoded_chars> after ``edits``, an array of
     struct<start, end, replacement> in characters of the old text."""
+    name = _name(ranks)
+
     @F.arrow_udf(f"struct<text: string, tree: {TREE}, encoded_chars: long>")
     def apply(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        counter, out = _counter(ranks), []
+        counter, out = _counter(name, ranks), []
         for t, tree, changes in zip(texts, trees, edits):
             t, encoded = t.as_py(), 0
             if t is None:
@@ -170,7 +179,7 @@ def apply_edits(text: Column, tree: Column, edits: Column, ranks: dict[bytes, in
         return pa.array(out, pa.struct([("text", pa.string()), ("tree", pa.struct([("chars", sums), ("tokens", sums)])),
                                         ("encoded_chars", pa.int64())]))
 
-    return apply(text, tree, edits)
+    return apply.asNondeterministic()(text, tree, edits)
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
