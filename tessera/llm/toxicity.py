@@ -77,17 +77,22 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+def telling_terms(sample: DataFrame) -> np.ndarray:
+    """Hashes of the terms whose documents are toxic more or less often than
+    chance explains.  ``sample`` has toxic and terms, distinct in a document."""
+    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = toxic / max(total, 1)
+    counted = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
+    surprise = F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
+    found = (counted.where((F.col("n") >= MIN_DOCUMENTS) & (surprise >= MIN_SURPRISE))
+             .orderBy(surprise.desc(), "term").limit(MAX_TERMS).select("term").toPandas())
+    return np.sort(found["term"].to_numpy(np.int64).view(np.uint64))
+
+
+def fit(documents: list[np.ndarray], labels: np.ndarray, terms: np.ndarray) -> FactorizationMachine:
     """Fit the model to documents given as arrays of distinct term hashes."""
-    rng = np.random.default_rng(_SEED)
-    hashes, at, counts = np.unique(np.concatenate([*documents, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-    toxic, share = np.bincount(at, np.repeat(labels, [len(d) for d in documents]), len(hashes)), labels.sum() / max(len(labels), 1)
-    # Deviations between a term's toxic documents and those expected by chance.
-    surprise = np.abs(toxic - counts * share) / np.sqrt(counts * share * (1 - share) + 1e-9)
-    telling = np.flatnonzero((counts >= MIN_DOCUMENTS) & (surprise >= MIN_SURPRISE))
-    telling = np.sort(telling[np.argsort(-surprise[telling], kind="stable")[:MAX_TERMS]])
-    n = len(telling)
-    model = FactorizationMachine(hashes[telling], 0.0, np.zeros(n), rng.normal(0, 0.01, (n, FACTORS)))
+    rng, n = np.random.default_rng(_SEED), len(terms)
+    model = FactorizationMachine(terms, 0.0, np.zeros(n), rng.normal(0, 0.01, (n, FACTORS)))
     if not len(labels) or not labels.any():
         model.bias, model.factors = -5.0, model.factors * 0
         return model
@@ -123,10 +128,18 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     sample = materialise(known.orderBy(F.xxhash64(F.lit(_SEED), "doc_id"), "doc_id").limit(TRAIN_ROWS))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # TRAIN_ROWS at most
-            .select("toxic", _distinct_terms("text").alias("terms"), "doc_id").limit(2 * TRAIN_ROWS).toPandas())
-    rows = rows.sort_values("doc_id", kind="stable")
-    return fit([np.asarray(t, np.int64).view(np.uint64) for t in rows["terms"]], rows["toxic"].to_numpy(np.float64))
+    rows = materialise(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # TRAIN_ROWS at most
+                       .select("doc_id", "toxic", _distinct_terms("text").alias("terms")))
+    terms = telling_terms(rows)
+    if not len(terms):
+        return fit([], np.zeros(0), terms)
+    chosen = F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in terms.view(np.int64).tolist()], "term long"))  # MAX_TERMS at most
+    # Each document with its telling terms only.
+    fitted = (rows.select("toxic", F.struct("doc_id", F.xxhash64("terms")).alias("place"), F.explode_outer("terms").alias("term"))
+              .join(chosen.withColumn("known", F.col("term")), "term", "left")
+              .groupBy("place").agg(F.max("toxic").alias("toxic"), F.sort_array(F.collect_set("known")).alias("terms"))
+              .orderBy("place").toPandas())
+    return fit([np.asarray(t, np.int64).view(np.uint64) for t in fitted["terms"]], fitted["toxic"].to_numpy(np.float64), terms)
 
 
 def score(text: Column, model: FactorizationMachine) -> Column:
