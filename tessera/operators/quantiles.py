@@ -3,9 +3,11 @@
 Spark's exact ``percentile`` aggregate keeps a map of every distinct value of
 a group in one task's memory; for a hot group (a sport holding a third of all
 samples, one numeric column of a 100 TB table) that is the whole column.
-Here each group's values are range-partitioned and numbered (see
-``positions_within_groups``), and only the order statistics the quantiles need
--- two per probability per group -- are picked out and interpolated.
+Here equal values are counted first, so a value that repeats in a third of the
+rows is one row from then on.  The distinct values of each group are numbered
+and their counts summed in slices, which gives the positions that each value
+fills in sorted order, and only the order statistics the quantiles need -- two
+per probability per group -- are picked out and interpolated.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import positions_within_groups
+from tessera.operators.ranking import positions_within_groups, running_sums_within_groups
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -33,15 +35,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         (F.col("probability") * (F.col("_n") - 1)).alias("_at"))
     needs = needs.select(*groups, "probability", "_at",
                          F.floor("_at").cast("long").alias("_lo"), F.ceil("_at").cast("long").alias("_hi"))
-    wanted = (needs.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct())
-    ranked = positions_within_groups(vals, groups, ["_v"], out_col="_pos")
-    picked = ranked.join(wanted, groups + ["_pos"], "left_semi")
-    lo = picked.select(*groups, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*groups, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = needs.join(lo, groups + ["_lo"], "inner").join(hi, groups + ["_hi"], "inner")
+    distinct = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_times"))
+    ranked = running_sums_within_groups(positions_within_groups(distinct, groups, ["_v"], out_col="_pos"),
+                                        groups, "_pos", "_times", "_end")
+    # A value fills the positions from _end - _times to _end - 1.
+    fills = lambda at: (F.col(at) < F.col("_end")) & (F.col(at) >= F.col("_end") - F.col("_times"))
+    met = ranked.join(needs.withColumnsRenamed({g: f"_n_{g}" for g in groups}),
+                      [F.col(g).eqNullSafe(F.col(f"_n_{g}")) for g in groups] + [fills("_lo") | fills("_hi")])
     frac = F.col("_at") - F.col("_lo")
-    return out.select(*groups, "probability",
-                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("value"))
+    return (met.groupBy(*groups, "probability", "_at", "_lo")
+            .agg(F.max(F.when(fills("_lo"), F.col("_v"))).alias("_vlo"), F.max(F.when(fills("_hi"), F.col("_v"))).alias("_vhi"))
+            .select(*groups, "probability", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("value")))
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], name_col: str = "column",

@@ -87,4 +87,24 @@ def exact_sample_per_group(df: DataFrame, group_cols: Sequence[str],
     ranked = positions_within_groups(
         listed.withColumn("_u", uniform_key(seed, *key_cols)), [group], ["_u"], out_col="_pos")
     kept = ranked.join(F.broadcast(quota), on=group, how="inner").where(F.col("_pos") < F.col("_quota"))
-    return kept.drop("_u", "_pos", "_quota")
+    return kept.select(*df.columns)
+
+
+def running_sums_within_groups(positioned: DataFrame, group_cols: Sequence[str], pos_col: str, value_col: str,
+                               out_col: str, slice_rows: int = 100_000) -> DataFrame:
+    """Add the sum of ``value_col`` over the group's rows up to and including
+    this one, given their positions.  Groups are cut into slices of positions:
+    each slice is summed on its own and starts from the total of those before
+    it, so no task holds a whole group."""
+    groups = list(group_cols)
+    sliced = positioned.withColumn("_slice", F.floor(F.col(pos_col) / slice_rows))
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sliced.groupBy(*groups, "_slice").agg(F.sum(value_col).alias("_total"))
+              .withColumn("_start", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+              .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_slice").alias("_from"), "_start"))
+    inside = Window.partitionBy(*groups, "_slice").orderBy(pos_col)
+    same = F.col("_slice") == F.col("_from")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    summed = sliced.withColumn("_inside", F.sum(value_col).over(inside))
+    return summed.join(starts, same).select(*positioned.columns, (F.col("_start") + F.col("_inside")).alias(out_col))

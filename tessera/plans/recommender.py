@@ -7,12 +7,9 @@ numbered with dense 32-bit ids (MLlib's ALS needs ints), the pairs are split
 layout, and ALS is fitted on the training side.
 
 Scoring every customer against every product is the definition of an exact
-top-k, but it is never materialised as pairs.  The product factors are
-bounded by the catalogue; when their size is under a checked limit they are
-broadcast once, and each task multiplies its block of customer factors by
-them and keeps only the best products per customer (and, per product, only
-its best customers seen in that task).  Above the limit the job uses MLlib's
-blocked ``recommendForAll*`` instead.
+top-k.  MLlib does it block by block, so neither side's factors have to fit in
+one task.  It works in single precision; a few more candidates than wanted are
+taken and scored again in double precision, which settles near ties.
 
 Ranking quality is measured per test customer with array expressions over
 the customer's top 15 and relevant set, both bounded by the catalogue.
@@ -20,11 +17,8 @@ the customer's top 15 and relevant set, both bounded by the catalogue.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.indexing import dense_index
 from tessera.operators.splitting import hash_fraction_flag
-from tessera.operators.topk import top_k
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -44,10 +37,8 @@ TRAIN_FRACTION = 0.8
 TOP = 5
 EVALUATION_DEPTH = 15
 RELEVANT_ABOVE = 2.5
-# Largest product-factor matrix (bytes, as float64) shipped to every task.
-MAX_BROADCAST_FACTOR_BYTES = 64 * 1024 * 1024
-# Entries of one customers x products score block computed at a time.
-_BLOCK_ENTRIES = 1 << 22
+# Candidates scored again in double precision beyond those wanted.
+SPARE = 5
 
 
 def purchase_ratings(edges: DataFrame) -> DataFrame:
@@ -91,93 +82,32 @@ def test_rmse(rec: Recommender) -> DataFrame:
     return scored.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("pairs"))
 
 
-def _factor_arrays(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    pdf = factors.select("id", "features").toPandas()
-    pdf = pdf.sort_values("id")
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    mat = np.array(pdf["features"].tolist(), dtype=np.float64).reshape(len(ids), -1)
-    return ids, mat
-
-
-def _item_factors_fit(model: ALSModel) -> bool:
-    n = model.itemFactors.count()
-    return n * model.rank * 8 <= MAX_BROADCAST_FACTOR_BYTES
-
-
-def _user_blocks(pdf: pd.DataFrame, n_items: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    users = pdf["id"].to_numpy(dtype=np.int64)
-    if len(users) == 0:
-        return
-    mat = np.array(pdf["features"].tolist(), dtype=np.float64).reshape(len(users), -1)
-    step = max(1, _BLOCK_ENTRIES // max(1, n_items))
-    for start in range(0, len(users), step):
-        yield users[start:start + step], mat[start:start + step]
+def _best(rec: Recommender, recommended: DataFrame, key: str, other: str, k: int) -> DataFrame:
+    """(user, item, rank, score): the ``k`` best recommendations of each
+    ``key``, ties by ``other``, from lists of a few more."""
+    pairs = recommended.select(key, F.explode(f"recommendations.{other}").alias(other))
+    scored = (pairs.join(rec.model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("_u")), "user")
+              .join(rec.model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("_i")), "item"))
+    product = F.zip_with("_u", "_i", lambda a, b: a.cast("double") * b.cast("double"))
+    score = F.aggregate(product, F.lit(0.0), lambda total, x: total + x)
+    order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other))
+    return (scored.select("user", "item", score.alias("score")).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k))
 
 
 def top_items_per_user(rec: Recommender, k: int) -> DataFrame:
     """(customer_id, product_id, rank, score): each training customer's ``k``
     best-scored products, ties by product id."""
-    model = rec.model
-    if not _item_factors_fit(model):
-        flat = (model.recommendForAllUsers(k)
-                     .select("user", F.posexplode("recommendations").alias("pos", "r"))
-                     .select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")))
-        ranked = flat.withColumn("rank", F.row_number().over(
-            Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
-    else:
-        item_ids, item_mat = _factor_arrays(model.itemFactors)
-        shared = rec.model.itemFactors.sparkSession.sparkContext.broadcast((item_ids, item_mat))
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids, items = shared.value
-            for pdf in batches:
-                for users, block in _user_blocks(pdf, len(ids)):
-                    best, scores = top_k(block @ items.T, ids, k)
-                    kk = best.shape[1]
-                    yield pd.DataFrame({"user": np.repeat(users, kk).astype(np.int32),
-                                        "item": best.ravel().astype(np.int32),
-                                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(users)),
-                                        "score": scores.ravel()})
-
-        ranked = model.userFactors.mapInPandas(score, "user int, item int, rank int, score double")
-    return (ranked.join(rec.customers, "user").join(F.broadcast(rec.products), "item")
+    ranked = _best(rec, rec.model.recommendForAllUsers(k + SPARE), "user", "item", k)
+    return (ranked.join(rec.customers, "user").join(rec.products, "item")
                   .select("customer_id", "product_id", F.col("rank").cast("int"), "score"))
 
 
 def top_users_per_item(rec: Recommender, k: int) -> DataFrame:
     """(product_id, customer_id, rank, score): each product's ``k`` best-scored
-    training customers, ties by customer id.  Each task keeps only its own
-    best ``k`` per product, so the final ranking sees at most ``k`` rows per
-    product per task."""
-    model = rec.model
-    if not _item_factors_fit(model):
-        flat = (model.recommendForAllItems(k)
-                     .select("item", F.explode("recommendations").alias("r"))
-                     .select("item", F.col("r.user").alias("user"), F.col("r.rating").cast("double").alias("score")))
-    else:
-        item_ids, item_mat = _factor_arrays(model.itemFactors)
-        shared = rec.model.itemFactors.sparkSession.sparkContext.broadcast((item_ids, item_mat))
-
-        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids, items = shared.value
-            best_users = np.empty((len(ids), 0), dtype=np.int64)
-            best_scores = np.empty((len(ids), 0), dtype=np.float64)
-            for pdf in batches:
-                for users, block in _user_blocks(pdf, len(ids)):
-                    scores = np.concatenate([best_scores, (block @ items.T).T], axis=1)
-                    cands = np.concatenate([best_users, np.broadcast_to(users, (len(ids), len(users)))], axis=1)
-                    best_users, best_scores = top_k(scores, cands, k)
-            kk = best_users.shape[1]
-            if kk:
-                yield pd.DataFrame({"item": np.repeat(ids, kk).astype(np.int32),
-                                    "user": best_users.ravel().astype(np.int32),
-                                    "score": best_scores.ravel()})
-
-        flat = model.userFactors.mapInPandas(partial, "item int, user int, score double")
-    ranked = flat.withColumn("rank", F.row_number().over(
-        Window.partitionBy("item").orderBy(F.col("score").desc(), F.col("user"))))
-    return (ranked.where(F.col("rank") <= k)
-                  .join(F.broadcast(rec.products), "item").join(rec.customers, "user")
+    training customers, ties by customer id."""
+    ranked = _best(rec, rec.model.recommendForAllItems(k + SPARE), "item", "user", k)
+    return (ranked.join(rec.products, "item").join(rec.customers, "user")
                   .select("product_id", "customer_id", F.col("rank").cast("int"), "score"))
 
 
@@ -185,15 +115,17 @@ def ranking_quality(rec: Recommender, depth: int = EVALUATION_DEPTH, relevant_ab
                     at: int = TOP) -> DataFrame:
     """One row: mean average precision of each test customer's top ``depth``
     against their relevant test products (rated above ``relevant_above``),
-    mean precision at ``at``, and the number of customers averaged.  Only
-    customers the model has factors for and with a relevant product count."""
+    mean precision at ``at``, and the number of customers averaged: all with a
+    relevant test product.  One without training ratings gets no
+    recommendations and scores 0."""
     relevant = (rec.test.where(F.col("rating") > relevant_above)
                         .groupBy("customer_id").agg(F.collect_set("product_id").alias("relevant")))
     predicted = (top_items_per_user(rec, depth)
                  .groupBy("customer_id")
                  .agg(F.sort_array(F.collect_list(F.struct("rank", "product_id"))).alias("_ranked"))
                  .select("customer_id", F.transform("_ranked", lambda r: r["product_id"]).alias("predicted")))
-    both = predicted.join(relevant, "customer_id")
+    both = relevant.join(predicted, "customer_id", "left").withColumn(
+        "predicted", F.coalesce("predicted", F.array().cast("array<string>")))
     hit = F.transform("predicted", lambda p: F.array_contains("relevant", p).cast("int"))
     # Precision at each hit position i (1-based): hits among the first i, over i.
     at_hit = F.transform(hit, lambda h, i: h * F.aggregate(F.slice(hit, 1, i + 1), F.lit(0), lambda a, x: a + x)

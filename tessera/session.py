@@ -3,8 +3,9 @@
 Jobs in this library never pick a machine-local folder on their own: every
 intermediate table, stream checkpoint or model they write goes under the
 folder the cluster names in ``spark.checkpoint.dir``.  Only when that setting
-is absent (a laptop, a unit test) is a private temporary folder chosen and
-registered as the checkpoint directory, so later calls agree on it.
+is absent and Spark runs on one machine (a laptop, a unit test) is a private
+temporary folder chosen and registered as the checkpoint directory, so later
+calls agree on it.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

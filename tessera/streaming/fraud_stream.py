@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.fraud import TRANSACTION_SCHEMA, step_time
 from tessera.sources.tables import read_table
-from tessera.streaming.runner import fresh_run_dir, table_stream
+from tessera.streaming.runner import fresh_run_dir, run_for_each_batch, table_stream
 
 
 def alerts(tx: DataFrame) -> DataFrame:
@@ -38,9 +38,10 @@ def land_and_alert(spark: SparkSession, source_dir: str, out_dir: str, name: str
 
 
 def window_stats(tx: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
+    """Totals of every sliding window and type.  Files may hold any mix of
+    hours, so no row is ever too late; the state is one row for each window and
+    type."""
     timed = tx.withColumn("event_time", step_time())
-    if timed.isStreaming:
-        timed = timed.withWatermark("event_time", "0 seconds")
     agg = timed.groupBy(F.window("event_time", size, slide).alias("w"), "type").agg(
         F.count(F.lit(1)).alias("total_transactions"), F.sum("isFraud").cast("bigint").alias("fraud_cases"),
         F.sum("amount").alias("total_amount"))
@@ -48,6 +49,22 @@ def window_stats(tx: DataFrame, size: str = "1 hour", slide: str = "30 minutes")
                       "total_transactions", "fraud_cases", "total_amount")
 
 
+def run_window_stats(spark: SparkSession, source_dir: str, out_dir: str, name: str | None = "transactions",
+                     max_files: int | None = None) -> DataFrame:
+    """Stream the window totals, resuming from the checkpoint in ``out_dir``.
+    Each micro-batch writes the full state under its batch id; the newest is
+    the result."""
+    stream = table_stream(spark, source_dir, name, max_files=max_files, schema=TRANSACTION_SCHEMA)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/windows/batch_id={batch_id}")
+
+    run_for_each_batch(window_stats(stream), sink, f"{out_dir}/_checkpoint", mode="complete")
+    states = spark.read.parquet(f"{out_dir}/windows")
+    newest = states.agg(F.max("batch_id")).first()[0]
+    return states.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def fraud_alert_stream_job(spark, data_dir):
     run = fresh_run_dir(spark, "fraud-alerts")
     land_and_alert(spark, data_dir, run)

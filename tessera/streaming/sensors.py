@@ -1,12 +1,10 @@
 """Accelerometer readings: current activity per user, fixed-size blocks per
 device and inactivity sessions per user.
 
-Blocks of 500 readings are cut from distributed row positions, so a device
-with many readings is spread over many tasks.  The current-activity state
-and the sessions (which close on a 5-second gap or at 1000 readings) are
-per-user folds: each reading's effect depends on the state the previous
-ones left.  They run as grouped pandas functions in batch and with
-``applyInPandasWithState`` on a stream, sharing the same fold.
+Blocks of 500 readings and sessions (which close on a 5-second gap or at 1000
+readings) are cut from distributed row positions, so a device or user with many
+readings is spread over many tasks.  The current activity is found with
+aggregates over a whole table, and with ``applyInPandasWithState`` on a stream.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.operators.ranking import positions_within_groups
+from tessera.operators.ranking import positions_within_groups, running_sums_within_groups
 from tessera.sources.tables import read_table
 
 
@@ -49,6 +47,24 @@ def _sorted_readings(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["_t", "device", "reading_index"], kind="mergesort")
 
 
+def _final_activity(r: DataFrame) -> DataFrame:
+    """The state after all readings.  Readings come in order of time, and one
+    at the time of the last cannot replace it, so only the first reading of
+    each distinct time matters.  The state holds the last such activity since
+    any other one; minima and maxima give both, whatever a user's share."""
+    order = F.struct(F.col("device").isNull(), "device", F.col("reading_index").isNull(), "reading_index", "gt")
+    first = r.groupBy("user_id", "_t").agg(F.min(order).alias("_r")).select("user_id", "_t", F.col("_r.gt").alias("gt"))
+    changes = first.groupBy("user_id", "gt").agg(F.max("_t").alias("_last"))
+    # The last time of the final activity, and of any other.
+    ends = changes.groupBy("user_id").agg(F.max(F.struct("_last", "gt")).alias("_end"))
+    others = (changes.join(ends.select("user_id", F.col("_end.gt").alias("_final")), "user_id").where("gt != _final")
+              .groupBy("user_id").agg(F.max("_last").alias("_other")))
+    final = ends.select("user_id", F.col("_end.gt").alias("activity"), F.col("_end._last").alias("_stop")).join(others, "user_id", "left")
+    runs = first.join(final, "user_id").where(F.col("_other").isNull() | (F.col("_t") > F.col("_other")))
+    return (runs.groupBy("user_id", "activity", "_stop").agg(F.min("_t").alias("_from"))
+            .select("user_id", "activity", F.timestamp_micros("_from").alias("start"), F.timestamp_micros("_stop").alias("end")))
+
+
 def current_activity(readings: DataFrame) -> DataFrame:
     r = readings.where(F.col("creation_time").isNotNull() & F.col("gt").isNotNull()).select(
         "user_id", "device", "reading_index", "gt", F.expr("div(creation_time, 1000)").alias("_t"))
@@ -61,10 +77,7 @@ def current_activity(readings: DataFrame) -> DataFrame:
                              "end": pd.to_datetime([st[2]], unit="us")})
 
     if not r.isStreaming:
-        def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = _sorted_readings(pdf)
-            return frame(pdf["user_id"].iloc[0], _activity_fold(pdf["gt"].to_numpy(), pdf["_t"].to_numpy(), None))
-        return r.groupBy("user_id").applyInPandas(per_user, CURRENT_STATE_SCHEMA)
+        return _final_activity(r)
 
     def per_user_state(key, pdfs, state: GroupState):
         st = state.get if state.exists else None
@@ -100,50 +113,25 @@ def count_blocks(readings: DataFrame, n: int = 500) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Sessions.
 
-SESSION_SCHEMA = ("user_id string, session_start timestamp, session_end timestamp, readings bigint, "
-                  "activities array<string>, avg_x double")
-
-
-def _session_bounds(times: np.ndarray, gap_us: int, cap: int) -> np.ndarray:
-    """Session number of each reading in time order: a new session starts
-    after a gap of ``gap_us`` or more, or once the open one holds ``cap``."""
-    n = len(times)
-    ids = np.empty(n, dtype=np.int64)
-    sid, size = 0, 0
-    for i in range(n):
-        if i and (times[i] - times[i - 1] >= gap_us or size >= cap):
-            sid, size = sid + 1, 0
-        ids[i] = sid
-        size += 1
-    return ids
-
-
-def _summarise_sessions(user: str, pdf: pd.DataFrame, ids: np.ndarray) -> pd.DataFrame:
-    pdf = pdf.assign(_sid=ids)
-    g = pdf.groupby("_sid", sort=True)
-    out = pd.DataFrame({
-        "user_id": user,
-        "session_start": pd.to_datetime(g["_t"].min().to_numpy(), unit="us"),
-        "session_end": pd.to_datetime(g["_t"].max().to_numpy(), unit="us"),
-        "readings": g.size().to_numpy().astype("int64"),
-        "activities": [sorted(set(v.dropna())) for _, v in g["gt"]],
-        "avg_x": g["x"].mean().to_numpy()})
-    return out
-
-
 def sessions(readings: DataFrame, gap_s: float = 5.0, cap: int = 1000) -> DataFrame:
     """Per-user activity sessions that close after ``gap_s`` seconds without
-    readings or when they reach ``cap`` readings."""
+    readings or when they reach ``cap`` readings.  Gaps cut a user's readings
+    into stretches whatever came before, and a stretch is cut every ``cap``
+    positions, so positions and sums in slices replace a walk over the user."""
     r = readings.where(F.col("creation_time").isNotNull()).select(
         "user_id", "device", "reading_index", "gt", "x", F.expr("div(creation_time, 1000)").alias("_t"))
-    gap_us = int(gap_s * 1_000_000)
-
-    def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted_readings(pdf).reset_index(drop=True)
-        ids = _session_bounds(pdf["_t"].to_numpy(), gap_us, cap)
-        return _summarise_sessions(pdf["user_id"].iloc[0], pdf, ids)
-
-    return r.groupBy("user_id").applyInPandas(per_user, SESSION_SCHEMA)
+    order = ["_t", F.col("device").asc_nulls_last(), F.col("reading_index").asc_nulls_last()]
+    placed = positions_within_groups(r, ["user_id"], order, out_col="_pos")
+    before = placed.select(F.col("user_id").alias("_u"), (F.col("_pos") + 1).alias("_next"), F.col("_t").alias("_before"))
+    opened = placed.join(before, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_pos") == F.col("_next")), "left").select(
+        *placed.columns, F.coalesce(F.col("_t") - F.col("_before") >= int(gap_s * 1_000_000), F.lit(False)).cast("int").alias("_gap"))
+    stretched = running_sums_within_groups(opened, ["user_id"], "_pos", "_gap", "_stretch")
+    starts = stretched.groupBy(F.col("user_id").alias("_u"), F.col("_stretch").alias("_s")).agg(F.min("_pos").alias("_first"))
+    numbered = stretched.join(starts, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_stretch") == F.col("_s")))
+    return (numbered.groupBy("user_id", "_stretch", F.floor((F.col("_pos") - F.col("_first")) / cap).alias("_part"))
+            .agg(F.timestamp_micros(F.min("_t")).alias("session_start"), F.timestamp_micros(F.max("_t")).alias("session_end"),
+                 F.count(F.lit(1)).alias("readings"), F.sort_array(F.collect_set("gt")).alias("activities"), F.avg("x").alias("avg_x"))
+            .drop("_stretch", "_part"))
 
 
 # ---------------------------------------------------------------------------

@@ -8,10 +8,9 @@ time), keeping the message with the smallest log position, so the result
 does not depend on arrival order.  Gold is one-minute event-time windows.
 
 Per-symbol tick statistics over "the last n ticks" are computed from
-distributed row positions (see ``positions_within_groups``): every tick sends
-its values to the n positions whose window contains it, and each window is
-an ordinary aggregation keyed by (symbol, position).  No symbol's ticks are
-ever gathered into one task, so a symbol carrying a large share of trades
+distributed row positions (see ``positions_within_groups``): a symbol's ticks
+are cut into slices of positions, and each slice is a window of its own.  No
+symbol's ticks are ever gathered into one task, so a symbol carrying a large share of trades
 spreads over the cluster.  Only the price-alert anchor, which depends on the
 previous alerts, is a per-symbol fold.
 """
@@ -20,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,17 +49,41 @@ def iso_time(c: str, pattern: str = TRADE_TIME_PATTERN):
     return F.when(col.rlike(pattern), F.regexp_replace(col, "Z$", "").try_cast("timestamp"))
 
 
+def message_text(value: Column) -> Column:
+    """A message as text; bytes that are not UTF-8 become the replacement mark."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
+def payload(value: Column) -> Column:
+    """The message as a JSON object, null if it is anything else: invalid
+    bytes, other JSON values, or an object with text after it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit("]")))
+    first, second = (F.try_variant_get(listed, path, "variant") for path in ("$[0]", "$[1]"))
+    return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
+
+
+def payload_field(parsed: Column, name: str, type_: T.DataType) -> Column:
+    """A field of the payload, null if its JSON type does not fit: text for
+    strings, whole numbers for integers, numbers for doubles."""
+    fitting = {"string": "STRING$", "int": r"(BIGINT|DECIMAL\(\d+,0\))$", "double": r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"}
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    value = F.try_variant_get(parsed, f"$.{name}", type_.simpleString())
+    return F.when(kind.rlike("^" + fitting[type_.simpleString()]), value)
+
+
+def payload_fields(parsed: Column) -> list[Column]:
+    return [payload_field(parsed, f.name, f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields]
+
+
 def bronze(messages: DataFrame) -> DataFrame:
     """Every message with its payload fields as columns; unreadable payloads
     give null fields.  Log coordinates and broker time are kept."""
-    text = F.decode(F.col("value"), "UTF-8")
     p = messages.select(
-        F.decode(F.col("key"), "UTF-8").alias("kafka_key"),
-        F.from_json(text, PAYLOAD_SCHEMA).alias("p"),
+        message_text(F.col("key")).alias("kafka_key"), payload(F.col("value")).alias("p"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"))
     return p.select(
-        "kafka_key", *[F.col(f"p.{f.name}").alias(f.name) for f in PAYLOAD_SCHEMA.fields],
+        "kafka_key", *payload_fields(F.col("p")),
         "kafka_partition", "kafka_offset", "kafka_timestamp",
     ).withColumn("event_timestamp", iso_time("timestamp")).withColumn(
         "ingestion_timestamp", F.current_timestamp()).select(*BRONZE_COLUMNS)
@@ -68,11 +91,11 @@ def bronze(messages: DataFrame) -> DataFrame:
 
 def dead_letter(messages: DataFrame) -> DataFrame:
     """Messages that cannot become trades, with the first reason they fail."""
-    text = F.decode(F.col("value"), "UTF-8")
-    p = messages.select(
+    parsed = messages.select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        text.alias("payload"), F.json_object_keys(text).isNull().alias("_malformed"),
-        F.from_json(text, PAYLOAD_SCHEMA).alias("p"))
+        message_text(F.col("value")).alias("payload"), payload(F.col("value")).alias("_object"))
+    p = parsed.select("kafka_partition", "kafka_offset", "payload", F.col("_object").isNull().alias("_malformed"),
+                      F.struct(*payload_fields(F.col("_object"))).alias("p"))
     reason = F.when(F.col("_malformed"), "malformed")
     for f in ["trade_id", "symbol", "price", "volume", "timestamp"]:
         reason = reason.when(F.col(f"p.{f}").isNull(), f"missing_{f}")
@@ -160,21 +183,27 @@ def ticks(silver_rows: DataFrame) -> DataFrame:
     return positions_within_groups(t, ["symbol"], ["event_timestamp", "trade_id"], out_col="pos")
 
 
-def last_n_means(numbered: DataFrame, n: int) -> DataFrame:
-    """Sums and counts of close and volume over each tick's last ``n`` ticks
-    (itself included): each tick contributes to the windows of the next
-    ``n`` positions, and each window is an aggregation by (symbol,
-    position).  Sums are exact decimals so rounding the means half-up does
-    not depend on the order of additions."""
-    contrib = numbered.select("symbol", F.explode(F.sequence("pos", F.col("pos") + (n - 1))).alias("pos"),
-                              "close_price", "volume")
-    return contrib.groupBy("symbol", "pos").agg(
-        F.sum(F.col("close_price").cast("decimal(20,4)")).alias("_sum_close"),
-        F.sum(F.col("volume").cast("long")).alias("_sum_volume"), F.count(F.lit(1)).alias("_n"))
+SLICE_TICKS = 100_000
+
+
+def with_last_n_sums(numbered: DataFrame, n: int, slice_ticks: int = SLICE_TICKS) -> DataFrame:
+    """Add sums and counts of close and volume over each tick's last ``n``
+    ticks (itself included).  A symbol's ticks are cut into slices of
+    positions; the last ``n - 1`` ticks of a slice are repeated in the next, so
+    every slice is a window of its own.  Sums are exact decimals, so rounding
+    the means half-up does not depend on the order of additions."""
+    own = F.floor(F.col("pos") / slice_ticks)
+    reach = F.floor((F.col("pos") + (n - 1)) / slice_ticks)
+    last_n = Window.partitionBy("symbol", "_slice").orderBy("pos").rowsBetween(1 - n, 0)
+    return (numbered.withColumn("_slice", F.explode(F.sequence(own, reach)))
+            .withColumns({"_sum_close": F.sum(F.col("close_price").cast("decimal(20,4)")).over(last_n),
+                          "_sum_volume": F.sum(F.col("volume").cast("long")).over(last_n),
+                          "_n": F.count(F.lit(1)).over(last_n)})
+            .where(F.col("_slice") == own).drop("_slice"))
 
 
-def moving_stats(numbered: DataFrame, n: int = 10) -> DataFrame:
-    j = numbered.join(last_n_means(numbered, n), ["symbol", "pos"], "inner")
+def moving_stats(numbered: DataFrame, n: int = 10, slice_ticks: int = SLICE_TICKS) -> DataFrame:
+    j = with_last_n_sums(numbered, n, slice_ticks)
     cnt = F.col("_n").cast("decimal(20,0)")
     ratio = F.when(F.col("_sum_volume") == 0, F.lit(1.0)).otherwise(
         F.round(F.col("volume").cast("decimal(20,0)") * cnt / F.col("_sum_volume").cast("decimal(20,0)"), 2)
@@ -280,7 +309,7 @@ def route_balance(routed: DataFrame) -> DataFrame:
 
 def message_stats(messages: DataFrame) -> DataFrame:
     ev = iso_time("_ts")
-    m = messages.withColumn("_ts", F.get_json_object(F.decode("value", "UTF-8"), "$.timestamp"))
+    m = messages.withColumn("_ts", payload_field(payload(F.col("value")), "timestamp", T.StringType()))
     latency = (F.unix_micros("timestamp") - F.unix_micros(ev)) / 1000.0
     agg = m.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys"),

@@ -5,29 +5,9 @@ import numpy as np
 import pytest
 
 from tessera.operators.indexing import dense_index
-from tessera.operators.topk import top_k
 from tessera.plans import recommender
 
 
-def test_top_k_matches_sort_with_ties():
-    rng = np.random.default_rng(5)
-    # Scores drawn from a few values so that most rows have ties at the cut.
-    scores = rng.integers(0, 6, size=(300, 40)).astype(np.float64)
-    scores[3, 7] = np.nan
-    ids = rng.permutation(1000)[:40]
-    got_ids, got_scores = top_k(scores, ids, 5)
-    for r in range(scores.shape[0]):
-        row = [(-(-np.inf if np.isnan(s) else s), i) for s, i in zip(scores[r], ids)]
-        want = sorted(row)[:5]
-        assert list(got_ids[r]) == [i for _, i in want]
-        assert list(got_scores[r]) == [-s for s, _ in want]
-
-
-def test_top_k_with_fewer_columns_than_k():
-    got_ids, got_scores = top_k(np.array([[1.0, 3.0]]), np.array([[9, 4]]), 5)
-    assert got_ids.tolist() == [[4, 9]] and got_scores.tolist() == [[3.0, 1.0]]
-
-
 def test_dense_index_numbers_in_value_order(spark):
     values = [f"k{random.Random(1).randint(0, 10**6) + i:08d}" for i in range(500)]
     df = spark.createDataFrame([(v,) for v in values + values[:50]] + [(None,)], "key string").repartition(7)
@@ -75,15 +55,6 @@ def test_top_users_match_brute_force(fitted):
         assert [c for _, c in sorted(got[prod[i]])] == want
 
 
-def test_blocked_fallback_agrees(fitted, monkeypatch):
-    broadcast = {(r["customer_id"], r["rank"]): r["product_id"]
-                 for r in recommender.top_items_per_user(fitted, 5).collect()}
-    monkeypatch.setattr(recommender, "MAX_BROADCAST_FACTOR_BYTES", 0)
-    blocked = {(r["customer_id"], r["rank"]): r["product_id"]
-               for r in recommender.top_items_per_user(fitted, 5).collect()}
-    assert blocked == broadcast
-
-
 def test_rmse_over_known_pairs(fitted):
     row = recommender.test_rmse(fitted).first()
     known_users = {r["id"] for r in fitted.model.userFactors.collect()}
@@ -103,9 +74,7 @@ def test_ranking_quality_matches_definition(fitted):
             relevant.setdefault(r["customer_id"], set()).add(r["product_id"])
     aps, p5 = [], []
     for c, rel in relevant.items():
-        if c not in top:
-            continue
-        preds = [p for _, p in sorted(top[c])]
+        preds = [p for _, p in sorted(top.get(c, []))]
         hits, total = 0, 0.0
         for i, p in enumerate(preds):
             if p in rel:
