@@ -247,6 +247,22 @@ def loan_yearly_trend(loans: DataFrame) -> DataFrame:
         F.round(F.avg(is_default().cast("double")) * 100, 2).alias("default_pct"))
 
 
+def impute_income_by_title(loans: DataFrame, min_known: int = 30) -> DataFrame:
+    """Missing incomes filled with the mean of the job title.  Titles with few
+    known incomes are pooled, and the overall mean stands in for a group
+    without any."""
+    title = F.lower(F.regexp_replace("emp_title", r"^\s+|\s+$", ""))
+    titled = loans.select("id", "annual_inc", F.when(title != "", title).alias("_title"))
+    known = titled.groupBy("_title").agg(F.count("annual_inc").alias("_n"), F.sum("annual_inc").alias("_sum"))
+    own = (F.col("_n") >= min_known) & F.col("_title").isNotNull()
+    pooled = known.agg(F.sum(F.when(~own, F.col("_sum"))) / F.sum(F.when(~own, F.col("_n"))), F.sum("_sum") / F.sum("_n")).first()
+    means = known.where(own).select("_title", (F.col("_sum") / F.col("_n")).alias("_mean"))
+    fallback = F.lit(pooled[0] if pooled[0] is not None else pooled[1]).cast("double")
+    return titled.join(means, "_title", "left").select(
+        "id", F.when(F.col("_mean").isNotNull(), F.col("_title")).alias("title_group"),
+        F.coalesce("annual_inc", "_mean", fallback).alias("annual_inc"), F.col("annual_inc").isNull().alias("imputed"))
+
+
 def loan_prepare(loans: DataFrame) -> DataFrame:
     """The whole preparation job: drop sparse columns and impute, parse the
     text-coded fields, derive risk features and the label, clip numeric
@@ -269,6 +285,10 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans")
 
 
+def loan_income_impute_job(spark, data_dir):
+    return impute_income_by_title(_loans(spark, data_dir))
+
+
 def loan_parse_job(spark, data_dir):
     return loan_parse(_loans(spark, data_dir))
 
@@ -371,3 +391,12 @@ SELECT CAST(year(try_strptime(trim(issue_d), '%b-%Y')) AS INTEGER) AS issue_year
          AS default_pct
 FROM loans GROUP BY 1
 """
+
+LOAN_INCOME_IMPUTE_SQL = r"""
+WITH t AS (SELECT id, annual_inc, nullif(lower(regexp_replace(emp_title, '^\s+|\s+$', '', 'g')), '') AS title FROM loans),
+k AS (SELECT title FROM t WHERE title IS NOT NULL GROUP BY 1 HAVING count(annual_inc) >= 30),
+g AS (SELECT t.*, k.title AS title_group FROM t LEFT JOIN k ON t.title = k.title),
+m AS (SELECT title_group, avg(annual_inc) AS mean FROM g GROUP BY 1)
+SELECT id, g.title_group, coalesce(annual_inc, mean, (SELECT avg(annual_inc) FROM t)) AS annual_inc, annual_inc IS NULL AS imputed
+FROM g JOIN m ON g.title_group IS NOT DISTINCT FROM m.title_group
+"""

@@ -239,6 +239,26 @@ def top_destinations_with_others(clean: DataFrame, k: int = 5) -> DataFrame:
                     .select("merchant", "payers", (F.col("payers") / total).alias("share")))
 
 
+def account_features(clean: DataFrame) -> DataFrame:
+    """What each account sent and received, how many others it dealt with, and
+    when.  A row counts for both its accounts; a transfer to oneself is one row
+    of one account."""
+    def side(own: str, other: str, sent: int) -> Column:
+        self_transfer = F.col("nameOrig") == F.col("nameDest")
+        return F.struct(F.col(own).alias("account_id"), F.when(~self_transfer, F.col(other)).alias("other"),
+                        F.lit(sent).alias("sent"), F.when(self_transfer, 1).otherwise(1 - sent).alias("received"))
+
+    sides = F.array(side("nameOrig", "nameDest", 1), side("nameDest", "nameOrig", 0))
+    named = clean.select("amount", "step", "isFraud", F.explode(
+        F.when(F.col("nameOrig") == F.col("nameDest"), F.slice(sides, 1, 1)).otherwise(sides)).alias("s")).select("amount", "step", "isFraud", "s.*")
+    return named.groupBy("account_id").agg(
+        F.sum("sent").alias("sent_count"), F.sum(F.when(F.col("sent") == 1, F.col("amount")).otherwise(0.0)).alias("sent_amount"),
+        F.sum("received").cast("bigint").alias("received_count"),
+        F.sum(F.when(F.col("received") == 1, F.col("amount")).otherwise(0.0)).alias("received_amount"),
+        F.count_distinct("other").alias("counterparties"), F.count_distinct("step").alias("active_hours"),
+        F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.count_if(F.col("isFraud") == 1).alias("fraud_count"))
+
+
 def stratified_sample(tx: DataFrame, fractions: dict | None = None, seed: int = 42) -> DataFrame:
     """Exactly round-half-up(fraction * stratum rows) rows per fraud label,
     drawn by a seeded hash; strata are split across tasks, never gathered."""
@@ -304,6 +324,10 @@ def top_merchants_with_others_job(spark: SparkSession, data_dir: str) -> DataFra
     return top_destinations_with_others(cleaned(spark, data_dir))
 
 
+def fraud_account_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_features(cleaned(spark, data_dir))
+
+
 def transaction_stratified_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_sample(read_table(spark, data_dir, "transactions"))
 
@@ -419,3 +443,13 @@ SELECT merchant, count(DISTINCT nameOrig) AS payers,
        count(DISTINCT nameOrig) / (SELECT count(DISTINCT nameOrig) FROM pay) AS share
 FROM lab GROUP BY merchant
 """
+
+ACCOUNT_FEATURES_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+s AS (SELECT nameOrig AS a, nullif(nameDest, nameOrig) AS other, 1 AS sent, CAST(nameOrig = nameDest AS INTEGER) AS received, * FROM c
+      UNION ALL SELECT nameDest, nameOrig, 0, 1, * FROM c WHERE nameOrig <> nameDest)
+SELECT a AS account_id, sum(sent) AS sent_count, sum(sent * amount) AS sent_amount, sum(received) AS received_count,
+       sum(received * amount) AS received_amount, count(DISTINCT other) AS counterparties, count(DISTINCT step) AS active_hours,
+       min(step) AS first_step, max(step) AS last_step, count(*) FILTER (isFraud = 1) AS fraud_count
+FROM s GROUP BY 1
+"""

@@ -117,6 +117,26 @@ def shop_quality_suite(tables: dict[str, DataFrame], fail_on_blocking: bool = Fa
     return report
 
 
+CUSTOMER_COLUMNS = ["customer_id", "name", "email", "phone", "registration_date", "customer_tier", "country", "city",
+                    "total_orders", "total_spent"]
+ORDER_COLUMNS = ["order_id", "user_id", "product_id", "quantity", "unit_price", "total_amount", "order_date", "status",
+                 "shipping_address", "payment_method"]
+
+
+def table_checks(name: str, table: DataFrame, key: str, columns: list[str], measured: str,
+                 rows: tuple[float, float] = (1, 1000), mean: tuple[float, float] = (0, 100)) -> DataFrame:
+    """Whether a table has its key column, exactly the expected columns, and a
+    row count and a column mean within bounds.  A missing column fails its
+    checks; names are compared with their case."""
+    there = measured in table.columns
+    n, average = table.agg(F.count(F.lit(1)), F.avg(F.col(measured).cast("double")) if there else F.lit(None).cast("double")).first()
+    inside = lambda value, bounds: value is not None and bounds[0] <= value <= bounds[1]
+    return table.sparkSession.createDataFrame([
+        ("column_exists", name, key, None, key in table.columns), ("columns_match", name, "*", None, table.columns == columns),
+        ("row_count", name, "*", float(n), inside(n, rows)), ("mean", name, measured, average, inside(average, mean)),
+    ], "check string, table_name string, column string, observed double, success boolean")
+
+
 def freshness(spark: SparkSession, sources: list[tuple[str, DataFrame, str, float, float]],
               as_of: str) -> DataFrame:
     """Per source (name, table, time column, warn hours, error hours): the
@@ -156,6 +176,12 @@ def _shop_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in ("shop_customers", "shop_orders", "products")}
 
 
+def shop_table_checks_job(spark, data_dir):
+    tables = _shop_tables(spark, data_dir)
+    return table_checks("shop_customers", tables["shop_customers"], "customer_id", CUSTOMER_COLUMNS, "total_orders").unionAll(
+        table_checks("shop_orders", tables["shop_orders"], "order_id", ORDER_COLUMNS, "quantity"))
+
+
 def shop_quality_suite_job(spark, data_dir):
     return shop_quality_suite(_shop_tables(spark, data_dir))
 

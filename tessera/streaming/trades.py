@@ -284,15 +284,48 @@ def threshold_alerts(stats: DataFrame, ratio: float = 2.0, level: float = 200.0)
 # ---------------------------------------------------------------------------
 # Routing and log statistics.
 
+def vwap_bars(silver_rows: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Volume-weighted price with open, high, low and close per symbol and
+    minute.  First and last trades are minima and maxima over (time, trade id),
+    so neither arrival order nor the split into batches matters."""
+    trade = F.struct("event_timestamp", "trade_id", "price")
+    bars = silver_rows.groupBy("symbol", F.window("event_timestamp", size).alias("w")).agg(
+        F.sum(F.col("price") * F.col("volume")).alias("_value"), F.sum("volume").cast("bigint").alias("volume"),
+        F.min(trade).alias("_open"), F.max(trade).alias("_close"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.count(F.lit(1)).alias("trades"))
+    return bars.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       (F.col("_value") / F.col("volume")).alias("vwap"), F.col("_open.price").alias("open"), "high", "low",
+                       F.col("_close.price").alias("close"), "volume", "trades")
+
+
+ROUTES = ("rotation", "hour", "hash", "symbol_group", "volume", "hot_key")
+SYMBOL_SHARDS = {1: ("AMZN", "TSLA"), 2: ("NFLX", "ADBE", "CRM")}
+
+
 def route(silver_rows: DataFrame, strategy: str = "hour", shards: int = 3) -> DataFrame:
     """A shard number per trade.  'hour': 9-11 to 0, 12-14 to 1, 15-17 to 2,
-    other hours to 0.  'rotation': a global sequence number by (broker time
+    other hours to 0.  'hash': by symbol.  'symbol_group': fixed groups of
+    symbols.  'volume': by trade size.  'hot_key': the busiest symbol alone, the
+    rest spread over the other shards.  'rotation': a global sequence number by (broker time
     of the kept message, partition, offset) modulo the shard count, from
     distributed positions rather than one ordered task."""
     if strategy == "hour":
         h = F.hour("event_timestamp")
         shard = F.when(h.between(9, 11), 0).when(h.between(12, 14), 1).when(h.between(15, 17), 2).otherwise(0)
         return silver_rows.withColumn("shard", shard.cast("int"))
+    if strategy == "hash":
+        return silver_rows.withColumn("shard", F.pmod(F.xxhash64("symbol"), F.lit(shards)).cast("int"))
+    if strategy == "symbol_group":
+        shard = F.lit(0)
+        for number, symbols in SYMBOL_SHARDS.items():
+            shard = F.when(F.col("symbol").isin(*symbols), number).otherwise(shard)
+        return silver_rows.withColumn("shard", shard)
+    if strategy == "volume":
+        return silver_rows.withColumn("shard", F.when(F.col("volume") < 500_000, 0).when(F.col("volume") < 800_000, 1).otherwise(2))
+    if strategy == "hot_key":
+        busiest = silver_rows.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").first()
+        spread = 1 + F.pmod(F.xxhash64("trade_id", "event_timestamp"), F.lit(shards - 1))
+        return silver_rows.withColumn("shard", F.when(F.col("symbol") == F.lit(busiest and busiest["symbol"]), 0).otherwise(spread).cast("int"))
     if strategy == "rotation":
         numbered = positions_within_groups(silver_rows.withColumn("_all", F.lit(0)), ["_all"],
                                            ["kafka_timestamp", "kafka_partition", "kafka_offset"], "_seq")
@@ -307,6 +340,21 @@ def route_balance(routed: DataFrame) -> DataFrame:
                       (F.min("rows").over(everything) / F.max("rows").over(everything)).alias("balance"))
 
 
+def route_comparison(silver_rows: DataFrame, shards: int = 3) -> DataFrame:
+    """Rows, share and balance of every strategy's shards, empty ones included."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    out = None
+    for strategy in ROUTES:
+        counted = route(silver_rows, strategy, shards).groupBy("shard").count()
+        grid = silver_rows.sparkSession.range(1).select(F.lit(strategy).alias("strategy"), every)
+        rows = grid.join(counted, "shard", "left").select("strategy", "shard", F.coalesce("count", F.lit(0)).alias("rows"))
+        out = rows if out is None else out.unionAll(rows)
+    whole = Window.partitionBy("strategy")  # ``shards`` rows
+    return (out.withColumn("_all", F.sum("rows").over(whole)).where("_all > 0")
+            .select("strategy", "shard", "rows", (F.col("rows") / F.col("_all")).alias("share"),
+                    (F.min("rows").over(whole) / F.max("rows").over(whole)).alias("balance")))
+
+
 def message_stats(messages: DataFrame) -> DataFrame:
     ev = iso_time("_ts")
     m = messages.withColumn("_ts", payload_field(payload(F.col("value")), "timestamp", T.StringType()))
@@ -375,6 +423,14 @@ def trade_route_balance_job(spark, data_dir):
     return route_balance(route(_silver(spark, data_dir)))
 
 
+def trade_vwap_bars_job(spark, data_dir):
+    return vwap_bars(_silver(spark, data_dir))
+
+
+def trade_route_comparison_job(spark, data_dir):
+    return route_comparison(_silver(spark, data_dir, ("kafka_timestamp",)))
+
+
 def message_stats_job(spark, data_dir):
     return message_stats(_messages(spark, data_dir))
 
@@ -458,6 +514,14 @@ SELECT symbol, time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
 FROM ({_SILVER_SQL}) GROUP BY 1, 2, 3
 """
 
+TRADE_VWAP_BARS_SQL = f"""
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_timestamp) + INTERVAL 1 MINUTE AS window_end, sum(price * volume) / sum(volume) AS vwap,
+       first(price ORDER BY event_timestamp, trade_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY event_timestamp, trade_id) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
+FROM ({_SILVER_SQL}) GROUP BY 1, 2, 3
+"""
+
 TRADE_ROLLUP_SQL = f"""
 SELECT symbol, avg(avg_price) AS avg_price, CAST(sum(total_volume) AS BIGINT) AS total_volume,
        CAST(sum(trade_count) AS BIGINT) AS total_trades, count(*) AS windows, max(window_start) AS last_window_start

@@ -2,6 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import fraud
+from tessera.session import scratch_path
+from tessera.sources.tables import read_table
+from tessera.streaming import fraud_stream
 from tests.compare import assert_matches_sql, duck_frame
 
 EXACT = [
@@ -72,3 +75,17 @@ def test_stratified_sample_counts(spark, small):
     # A sub-multiset of the input.
     src = spark.read.parquet(f"{small}/transactions.parquet").select(*out.columns)
     assert out.exceptAll(src).count() == 0
+
+
+def test_streamed_windows_keep_rows_of_any_hour(spark, tiny):
+    """Three files that each mix all hours, one for each micro-batch."""
+    tx, folder = read_table(spark, tiny, "transactions"), scratch_path(spark, "shuffled-transactions")
+    tx.repartition(3, "nameOrig", "amount").write.parquet(folder)
+    streamed = fraud_stream.run_window_stats(spark, folder, scratch_path(spark, "window-stats"), name=None, max_files=1)
+    key = lambda r: (str(r.window_start), str(r.type), r.total_transactions, r.fraud_cases, round(r.total_amount or 0, 2))
+    assert sorted(map(key, streamed.collect())) == sorted(map(key, fraud_stream.window_stats(tx).collect()))
+
+
+def test_stratified_sample_keeps_the_column_order(spark, tiny):
+    assert fraud.transaction_stratified_sample_job(spark, tiny).columns == [
+        "step", "type", "amount", "nameOrig", "nameDest", "isFraud"]

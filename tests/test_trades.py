@@ -10,6 +10,7 @@ EXACT = [
     (tr.trade_silver_stream_job, tr.TRADE_SILVER_STREAM_SQL),
     (tr.trade_gold_windows_job, tr.TRADE_GOLD_WINDOWS_SQL),
     (tr.trade_rollup_job, tr.TRADE_ROLLUP_SQL),
+    (tr.trade_vwap_bars_job, tr.TRADE_VWAP_BARS_SQL),
     (tr.latest_trade_per_symbol_job, tr.LATEST_TRADE_PER_SYMBOL_SQL),
     (tr.tick_moving_stats_job, tr.TICK_MOVING_STATS_SQL),
     (tr.tick_trend_job, tr.TICK_TREND_SQL),
@@ -74,3 +75,51 @@ def test_upsert_is_idempotent(spark, small):
     once = tr.upsert_silver(b, None)
     twice = tr.upsert_silver(b, once)
     assert once.exceptAll(twice).count() == 0 and twice.count() == once.count()
+
+
+def test_moving_stats_do_not_depend_on_the_slices(spark):
+    ticks = tr.ticks(_ticks(spark, [100 + i % 7 for i in range(60)]))
+    whole, cut = (tr.moving_stats(ticks, n=10, slice_ticks=k).orderBy("trade_id").collect() for k in (1000, 4))
+    assert whole == cut
+
+
+# Messages made up for the test: what each breaks, and the reason it is set aside for.
+ODD_MESSAGES = [
+    (b'{"trade_id":"T","symbol":"ABC","price":1.5,"volume":3,"timestamp":"2026-03-02T09:00:00Z"}', None),
+    (b'{"trade_id":"T","symbol":"ABC","price":2,"volume":3,"timestamp":"2026-03-02T09:00:00.5"}', None),
+    (b'{"trade_id":"\xff\xfe"}', "malformed"),
+    (b'{"trade_id":"T"} and more', "malformed"),
+    (b'{"trade_id":"T"},{"trade_id":"U"}', "malformed"),
+    (b'["T"]', "malformed"), (b'"T"', "malformed"), (b"", "malformed"), (None, "malformed"),
+    (b'{"trade_id":123,"symbol":"ABC"}', "missing_trade_id"),
+    (b'{"trade_id":"T","symbol":{"a":1}}', "missing_symbol"),
+    (b'{"trade_id":"T","symbol":"ABC","price":"NaN","volume":3}', "missing_price"),
+    (b'{"trade_id":"T","symbol":"ABC","price":1.0,"volume":2.5}', "missing_volume"),
+    (b'{"trade_id":"T","symbol":"ABC","price":1.0,"volume":99999999999}', "missing_volume"),
+    (b'{"trade_id":"T","symbol":"ABC","price":1.0,"volume":2,"timestamp":5}', "missing_timestamp"),
+    (b'{"trade_id":"T","symbol":"ABC","price":1.0,"volume":2,"timestamp":"today"}', "bad_timestamp"),
+]
+
+
+def test_odd_messages_are_set_aside_with_a_reason(spark):
+    rows = [(b"\xffK", bytearray(v) if v is not None else None, "t", 0, i, dt.datetime(2026, 3, 2)) for i, (v, _) in enumerate(ODD_MESSAGES)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    reasons = {r.kafka_offset: r.reason for r in tr.dead_letter(messages).collect()}
+    assert reasons == {i: reason for i, (_, reason) in enumerate(ODD_MESSAGES) if reason}
+    bronze = {r.kafka_offset: r for r in tr.bronze(messages).collect()}
+    assert len(bronze) == len(ODD_MESSAGES) and (bronze[1].price, bronze[1].volume) == (2.0, 3)
+    assert bronze[3].trade_id is None and bronze[9].trade_id is None and bronze[11].price is None
+    assert tr.silver(tr.bronze(messages)).count() == 2 and tr.message_stats(messages).first().messages == len(ODD_MESSAGES)
+
+
+def test_every_route_covers_all_trades(spark, small):
+    rows = tr.trade_route_comparison_job(spark, small).collect()
+    trades = tr.trade_silver_stream_job(spark, small).count()
+    assert len(rows) == 18
+    for strategy in tr.ROUTES:
+        shards = {r.shard: r for r in rows if r.strategy == strategy}
+        assert sorted(shards) == [0, 1, 2] and sum(r.rows for r in shards.values()) == trades
+        sizes = [r.rows for r in shards.values()]
+        assert all(r.balance == min(sizes) / max(sizes) and r.share == r.rows / trades for r in shards.values())
+    hour = {r.shard: r.rows for r in tr.trade_route_balance_job(spark, small).collect()}
+    assert {r.shard: r.rows for r in rows if r.strategy == "hour" and r.rows} == hour
