@@ -34,12 +34,12 @@ from tessera.sources.tables import read_table
 
 QUERY_STEP = 100
 NEIGHBOURS = 10
-LINES = 128
+LINES = 64
 #: Share of the lines on which a vector must collide.
-THRESHOLD = 0.75
+THRESHOLD = 0.6
 #: Vectors verified for a query in each block: at least this many for each
 #: neighbour wanted, and this share of the block.
-VERIFY_EACH, VERIFY_SHARE = 20, 0.04
+VERIFY_EACH, VERIFY_SHARE = 20, 0.25
 WIDENING = 1.4
 VECTOR_BLOCK, QUERY_BLOCK = 16_384, 4096
 _SEED = 3307
@@ -57,23 +57,31 @@ class LineIndex:
         self.vectors = vectors
         self.lines = np.random.default_rng(_SEED).normal(size=(vectors.shape[1], lines)) / np.sqrt(vectors.shape[1])
         places = vectors @ self.lines
-        self.order = np.argsort(places, axis=0, kind="stable").T.copy()
-        self.places = np.take_along_axis(places.T, self.order, 1)
-        # The first windows hold a few vectors each.
-        self.unit = max(float(places.std(0).mean()) / 32, 1e-12)
+        order = np.argsort(places, axis=0, kind="stable").T
+        # The lines lie end to end in one sorted array, each shifted past the one before.
+        self.shift = np.arange(lines) * 4 * (np.abs(places).max() + 1)
+        self.places = (np.take_along_axis(places.T, order, 1) + self.shift[:, None]).ravel()
+        self.order = order.ravel()
+        self.unit = max(float(places.std(0).mean()) / 4, 1e-12)
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """How often each vector lies in the given stretches of the lines."""
+        size = end - start
+        at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.order[at], minlength=len(self.vectors))
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with the query on enough lines."""
-        n, need = len(self.vectors), ceil(THRESHOLD * len(self.order))
-        wanted = min(n, wanted)
-        centre, hits, width = query @ self.lines, np.zeros(n, np.int16), self.unit
-        low = high = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
+        n, lines = len(self.vectors), len(self.shift)
+        wanted, need = min(n, wanted), ceil(THRESHOLD * lines)
+        centre, hits, width = query @ self.lines + self.shift, np.zeros(n, np.int64), self.unit
+        first = np.arange(lines) * n  # where each line begins
+        low = high = np.searchsorted(self.places, centre)
         while True:
-            new_low = np.array([np.searchsorted(p, c - width, "left") for p, c in zip(self.places, centre)])
-            new_high = np.array([np.searchsorted(p, c + width, "right") for p, c in zip(self.places, centre)])
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
+            # A window never leaves its line.
+            new_low = np.clip(np.searchsorted(self.places, centre - width, "left"), first, low)
+            new_high = np.clip(np.searchsorted(self.places, centre + width, "right"), high, first + n)
+            hits += self.between(new_low, low) + self.between(high, new_high)
             low, high = new_low, new_high
             found = np.flatnonzero(hits >= need)
             if len(found) >= wanted:
