@@ -65,14 +65,17 @@ def rate_percent(c: str | Column) -> Column:
     return F.regexp_replace(col, r"[\s%]", "").try_cast("double")
 
 
-def loan_parse(loans: DataFrame) -> DataFrame:
+def parsed_fields() -> dict[str, Column]:
+    """Numbers and dates read from the text-coded loan fields."""
     issue = month_year_date("issue_d")
-    return loans.select(
-        "id", rate_percent("int_rate").alias("int_rate_num"), issue.alias("issue_date"),
-        F.year(issue).alias("issue_year"), F.month(issue).alias("issue_month"),
-        leading_number("term").alias("term_numeric"),
-        F.coalesce(leading_number("emp_length"), F.lit(0)).alias("emp_length_numeric"),
-        month_year_date("earliest_cr_line").alias("earliest_cr_date"))
+    return {
+        "int_rate_num": rate_percent("int_rate"), "issue_date": issue, "issue_year": F.year(issue), "issue_month": F.month(issue),
+        "term_numeric": leading_number("term"), "emp_length_numeric": F.coalesce(leading_number("emp_length"), F.lit(0)),
+        "earliest_cr_date": month_year_date("earliest_cr_line")}
+
+
+def loan_parse(loans: DataFrame) -> DataFrame:
+    return loans.select("id", *[c.alias(name) for name, c in parsed_fields().items()])
 
 
 def is_default(statuses: Sequence[str] = DEFAULT_STATUSES) -> Column:
@@ -97,13 +100,17 @@ def mean_of_present(*cols: Column) -> Column:
     return F.when(present > 0, total / present)
 
 
-def loan_features(loans: DataFrame, default_statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
+def risk_fields(default_statuses: Sequence[str] = DEFAULT_STATUSES) -> dict[str, Column]:
+    """Risk features and the default label of a loan."""
     grade = grade_number()
-    return loans.select(
-        "id", safe_ratio("loan_amnt", "annual_inc").alias("loan_to_income"),
-        safe_ratio("revol_bal", "annual_inc").alias("revol_to_income"),
-        grade.alias("grade_numeric"), is_default(default_statuses).alias("is_default"),
-        mean_of_present(grade * 20, F.col("dti"), F.col("delinq_2yrs") * 10).alias("risk_score"))
+    return {
+        "loan_to_income": safe_ratio("loan_amnt", "annual_inc"), "revol_to_income": safe_ratio("revol_bal", "annual_inc"),
+        "grade_numeric": grade, "is_default": is_default(default_statuses),
+        "risk_score": mean_of_present(grade * 20, F.col("dti"), F.col("delinq_2yrs") * 10)}
+
+
+def loan_features(loans: DataFrame, default_statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
+    return loans.select("id", *[c.alias(name) for name, c in risk_fields(default_statuses).items()])
 
 
 def status_category(c: str | Column = "loan_status") -> Column:
@@ -162,6 +169,10 @@ def impute_median_mode(df: DataFrame, drop: Sequence[str] = SPARSE_COLUMNS) -> D
 def clip_iqr(df: DataFrame, cols: Sequence[str], k: float = 3.0) -> DataFrame:
     """Clip each column to [Q1 - k*IQR, Q3 + k*IQR] with exact linear
     quartiles; values become doubles, nulls stay null."""
+    return df.select(*_clipped(df, cols, k))
+
+
+def _clipped(df: DataFrame, cols: Sequence[str], k: float) -> list[Column]:
     q = column_quantiles(df, cols, [0.25, 0.75])
     exprs = []
     for c in df.columns:
@@ -174,7 +185,7 @@ def clip_iqr(df: DataFrame, cols: Sequence[str], k: float = 3.0) -> DataFrame:
             exprs.append(F.col(c).cast("double").alias(c))
         else:
             exprs.append(F.col(c))
-    return df.select(*exprs)
+    return exprs
 
 
 def loan_outliers_iqr(loans: DataFrame, k: float = 3.0) -> DataFrame:
@@ -200,7 +211,12 @@ def top_values(df: DataFrame, col: str, k: int = 10) -> list:
 
 
 def loan_encode(loans: DataFrame, cols: Sequence[str] = ENCODED_COLUMNS, k: int = 10) -> DataFrame:
-    out = loans.select("id", *cols)
+    return _with_codes(loans.select("id", *cols), loans, cols, k).select(
+        "id", *[f"{c}_encoded" for c in cols], "top_purposes", "purpose_flags")
+
+
+def _with_codes(out: DataFrame, loans: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
+    """``out`` with the codes that the values of ``loans`` give its columns."""
     for c in cols:
         codes = sorted_codes(loans, c)
         # One row per distinct value; adaptive execution broadcasts it when
@@ -211,9 +227,7 @@ def loan_encode(loans: DataFrame, cols: Sequence[str] = ENCODED_COLUMNS, k: int
     flags = F.array(*[(F.col("purpose") == F.lit(v)).cast("int") for v in top]) if top \
         else F.array().cast("array<int>")
     flags = F.transform(flags, lambda x: F.coalesce(x, F.lit(0)))
-    return out.select("id", *[f"{c}_encoded" for c in cols],
-                      F.array(*[F.lit(v) for v in top]).cast("array<string>").alias("top_purposes"),
-                      flags.alias("purpose_flags"))
+    return out.withColumns({"top_purposes": F.array(*[F.lit(v) for v in top]).cast("array<string>"), "purpose_flags": flags})
 
 
 # ---------------------------------------------------------------------------
@@ -269,13 +283,14 @@ def loan_prepare(loans: DataFrame) -> DataFrame:
     outliers at k = 3 and encode categories, giving one model-ready row per
     loan."""
     imputed = impute_median_mode(loans)
-    parsed = loan_parse(imputed).drop("issue_date", "earliest_cr_date")
-    feats = loan_features(imputed)
-    nums = [c for c in numeric_columns(imputed)]
-    clipped = clip_iqr(imputed.select("id", *nums), nums, 3.0)
-    codes = loan_encode(imputed).drop("top_purposes")
-    return (clipped.join(parsed, "id").join(feats, "id").join(codes, "id")
-            .join(imputed.select("id", "grade", "sub_grade", "purpose", "loan_status"), "id"))
+    nums = list(numeric_columns(imputed))
+    derived = {name: c for name, c in (parsed_fields() | risk_fields()).items() if name not in ("issue_date", "earliest_cr_date")}
+    labels = ["grade", "sub_grade", "purpose", "loan_status"]
+    # Everything but the codes comes from the loan's own row, in one projection.
+    rows = imputed.select(*_clipped(imputed.select("id", *nums), nums, 3.0), *[c.alias(name) for name, c in derived.items()],
+                          *dict.fromkeys([*ENCODED_COLUMNS, *labels]))
+    return _with_codes(rows, imputed, ENCODED_COLUMNS).select(
+        "id", *nums, *derived, *[f"{c}_encoded" for c in ENCODED_COLUMNS], "purpose_flags", *labels)
 
 
 # ---------------------------------------------------------------------------

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.ranking import positions_within_groups
 from tessera.sources.tables import read_table
-from tessera.streaming.runner import fresh_run_dir, progress_table, run_to_parquet, table_stream
+from tessera.streaming.runner import fresh_run_dir, progress_table, run_for_each_batch, run_to_parquet, table_stream
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("trade_id", T.StringType()),
@@ -137,16 +137,6 @@ def silver(bronze_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return keep_first_position(validated(bronze_rows, extra), extra)
 
 
-def upsert_silver(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Merge one micro-batch into the silver table by (trade_id,
-    event_timestamp): the union is reduced with the same smallest-position
-    rule, so repeating a batch changes nothing."""
-    rows = validated(batch)
-    if current is not None:
-        rows = current.select(*SILVER_COLUMNS).unionByName(rows)
-    return keep_first_position(rows)
-
-
 def gold_windows(silver_rows: DataFrame, size: str = "1 minute") -> DataFrame:
     agg = silver_rows.groupBy("symbol", F.window("event_timestamp", size).alias("w")).agg(
         F.avg("price").alias("avg_price"), F.max("price").alias("max_price"), F.min("price").alias("min_price"),
@@ -446,6 +436,37 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, out_dir: str, name:
     return qb, qd
 
 
+def read_silver(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The silver table as the stream has left it: of every trade's versions,
+    the one with the smallest log position."""
+    return keep_first_position(spark.read.parquet(f"{out_dir}/silver"))
+
+
+def read_gold(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest state of every window."""
+    windows = spark.read.parquet(f"{out_dir}/gold")
+    newest = windows.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return windows.join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+
+
+def run_silver_stream(spark: SparkSession, source_dir: str, out_dir: str, name: str | None = "trade_messages",
+                      max_files: int | None = None, size: str = "1 minute"):
+    """Silver and gold tables from the message stream, resuming from a
+    checkpoint.  Each micro-batch adds the trades it has changed and computes
+    anew the windows they fall in; both go to a folder named by the batch, so a
+    repeated batch replaces itself.  Messages count however late they arrive."""
+    changed = silver(bronze(table_stream(spark, source_dir, name, max_files=max_files)))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
+        start = F.window("event_timestamp", size)["start"]
+        touched = spark.read.parquet(f"{out_dir}/silver/batch_id={batch_id}").select(start.alias("_start")).distinct()
+        rows = read_silver(spark, out_dir).withColumn("_start", start).join(touched, "_start", "left_semi").drop("_start")
+        gold_windows(rows, size).write.mode("overwrite").parquet(f"{out_dir}/gold/batch_id={batch_id}")
+
+    return run_for_each_batch(changed, sink, f"{out_dir}/_checkpoints/silver")
+
+
 def stream_progress_metrics_job(spark, data_dir):
     """Runs the bronze and dead-letter streams over the message log and
     returns each micro-batch's rows, rates and duration as a table."""

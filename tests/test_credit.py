@@ -149,3 +149,15 @@ def test_correlation_matches_pandas(spark, odd, loans_pd):
             assert pd.isna(r["corr"])
         else:
             assert math.isclose(r["corr"], want, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_prepared_loans_equal_the_single_steps(spark, tiny):
+    loans = credit._loans(spark, tiny)
+    prepared, imputed = credit.loan_prepare(loans), credit.impute_median_mode(loans)
+    nums = list(credit.numeric_columns(imputed))
+    steps = [credit.clip_iqr(imputed.select("id", *nums), nums, 3.0), credit.loan_parse(imputed).drop("issue_date", "earliest_cr_date"),
+             credit.loan_features(imputed), credit.loan_encode(imputed).drop("top_purposes"),
+             imputed.select("id", "grade", "sub_grade", "purpose", "loan_status")]
+    assert prepared.columns == ["id"] + [c for step in steps for c in step.columns if c != "id"]
+    for step in steps:
+        assert prepared.select(*step.columns).exceptAll(step).isEmpty() and step.count() == prepared.count()

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.streaming import events as ev
+from tessera.streaming import trades
 from tessera.streaming.runner import run_to_parquet, table_stream
 from tests.compare import assert_matches_sql
 
@@ -130,3 +131,18 @@ def test_stream_rate_limit_equals_batch(spark, small):
     w = {r["user_id"]: r["n"] for r in want.where("allowed").groupBy("user_id").agg(F.count("*").alias("n")).collect()}
     assert got.count() == want.count()
     assert sum(g.values()) == pytest.approx(sum(w.values()), rel=0.05)
+
+
+def test_watermarked_windows_emit_final_counts(spark, tiny):
+    """In a single micro-batch nothing is late, so what is emitted is exact."""
+    events = ev.ingest_events(spark.read.parquet(f"{tiny}/user_events.parquet"))
+    emitted = ev.event_watermark_windows_job(spark, tiny)
+    assert emitted.count() > 0 and emitted.exceptAll(ev.watermark_windows(events).select(*emitted.columns)).isEmpty()
+
+
+def test_progress_covers_every_message(spark, tiny):
+    rows = trades.stream_progress_metrics_job(spark, tiny).collect()
+    messages = spark.read.parquet(f"{tiny}/trade_messages.parquet").count()
+    for job in ("trade_bronze", "trade_dead_letter"):
+        assert sum(r["input_rows"] for r in rows if r["job"] == job) == messages
+    assert all(r["duration_ms"] >= 0 for r in rows)

@@ -121,3 +121,32 @@ def test_persisted_unit_scores_agree(spark, tiny):
     assert out["id"].is_unique and len(out) == models._loans(spark, tiny).count()
     assert (out["probability"] - out["probability_before"]).abs().max() < 1e-9
     assert ((out["probability"] >= 0.5).astype(int) == out["prediction"]).all()
+
+
+def test_default_models_are_ranked_by_auc(spark, tiny):
+    rows = models.loan_default_models_job(spark, tiny).orderBy("rank").collect()
+    assert len(rows) >= 3 and [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    aucs = [r["auc"] for r in rows]
+    assert aucs == sorted(aucs, reverse=True) and all(0 <= a <= 1 for a in aucs)
+
+
+def test_scores_agree_with_class_and_band(spark, tiny):
+    rows = models.loan_default_score_job(spark, tiny).collect()
+    assert len(rows) == spark.read.parquet(f"{tiny}/loans.parquet").count()
+    for r in rows:
+        assert 0 <= r["probability"] <= 1 and r["prediction"] == int(r["probability"] >= 0.5)
+        assert r["risk_band"] == ("Low" if r["probability"] < 0.3 else "Medium" if r["probability"] < 0.7 else "High")
+
+
+def test_tuning_marks_one_best_setting(spark, tiny):
+    rows = models.loan_model_tuning_job(spark, tiny).collect()
+    assert {(r["reg_param"], r["elastic_net"]) for r in rows} == {(a, b) for a in (0.01, 0.1, 1.0) for b in (0.0, 0.5, 1.0)}
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in rows) and all(0 <= r["mean_auc"] <= 1 for r in rows)
+
+
+def test_rate_regression_laws(spark, tiny):
+    rows = {r["split"]: r for r in models.loan_rate_regression_job(spark, tiny).collect()}
+    assert set(rows) == {"train", "test"}
+    for r in rows.values():
+        assert r["rmse"] ** 2 == pytest.approx(r["mse"]) and r["r2"] <= 1 and r["mae"] <= r["rmse"] and r["rows"] > 0

@@ -1,7 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
 from tessera.streaming import trades as tr
 from tests.compare import assert_matches_sql
 
@@ -72,8 +74,8 @@ def test_rotation_routing_balances(spark, small):
 
 def test_upsert_is_idempotent(spark, small):
     b = tr.bronze(spark.read.parquet(f"{small}/trade_messages.parquet"))
-    once = tr.upsert_silver(b, None)
-    twice = tr.upsert_silver(b, once)
+    once = tr.keep_first_position(tr.validated(b))
+    twice = tr.keep_first_position(once.unionByName(tr.validated(b)))
     assert once.exceptAll(twice).count() == 0 and twice.count() == once.count()
 
 
@@ -123,3 +125,18 @@ def test_every_route_covers_all_trades(spark, small):
         assert all(r.balance == min(sizes) / max(sizes) and r.share == r.rows / trades for r in shards.values())
     hour = {r.shard: r.rows for r in tr.trade_route_balance_job(spark, small).collect()}
     assert {r.shard: r.rows for r in rows if r.strategy == "hour" and r.rows} == hour
+
+
+def test_streamed_silver_and_gold_equal_the_batch_result(spark, tiny):
+    """Messages in shuffled files, one for each micro-batch, with a stop in between."""
+    messages, source, out = tr._messages(spark, tiny), scratch_path(spark, "messages"), scratch_path(spark, "trade-tables")
+    first = F.pmod(F.xxhash64("offset"), F.lit(3)) > 0
+    for part in (messages.where(first).repartition(2), messages.where(~first).coalesce(1)):
+        part.write.mode("append").parquet(source)
+        tr.run_silver_stream(spark, source, out, name=None, max_files=1)
+    silver = tr.trade_silver_stream_job(spark, tiny)
+    streamed = tr.read_silver(spark, out)
+    assert streamed.count() == silver.count() and streamed.exceptAll(silver).isEmpty()
+    rounded = lambda df: df.select([F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    gold, whole = rounded(tr.read_gold(spark, out)), rounded(tr.gold_windows(silver))
+    assert gold.count() == whole.count() and gold.select(*whole.columns).exceptAll(whole).isEmpty()
