@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; a longer text is still handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -87,6 +87,12 @@ class Tokens:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def free_unused() -> None:
+    """Give back what Arrow keeps for later batches.  Workers live through many
+    tasks and share a machine's memory with Spark."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of consecutive rows; nulls are empty texts."""
     if isinstance(texts, pa.ChunkedArray):
@@ -102,6 +108,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    free_unused()
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> Tokens:

@@ -42,13 +42,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_text import free_unused
 from tessera.llm.common import limit_arrow_batches
 from tessera.sources.tables import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Word paths and pair weights that a Python worker keeps.
-KEPT_PATHS, KEPT_PAIRS = 300_000, 700_000
+KEPT_PATHS, KEPT_PAIRS = 200_000, 500_000
 SPELLING_SCORE = -1e6
 
 
@@ -217,7 +218,7 @@ class _WordBatch:
         for p in self.names:
             for i in range(1, len(p) + 1):
                 nodes.setdefault(p[:i], len(nodes))
-        self.child = np.zeros((len(nodes), self.LETTERS), np.int32)
+        self.child = np.zeros((len(nodes), self.LETTERS), np.min_scalar_type(len(nodes)))
         for p, node in nodes.items():
             if p:
                 self.child[nodes[p[:-1]], self.code[ord(p[-1])]] = node
@@ -299,6 +300,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         machine = compiled(vocabulary)
+        free_unused()
         ids = machine.encode(texts.to_pylist())
         ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), np.int32))
