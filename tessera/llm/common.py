@@ -42,7 +42,15 @@ def unit_uniform(*columns: Column | str, seed: int) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(2**53))
 
 
-def limit_arrow_batches(spark: SparkSession, rows: int = 1000, size: str = "16m") -> None:
+def bounded_sample(df: DataFrame, rows: int, seed: int) -> DataFrame:
+    """At most ``rows`` rows, chosen by a hash of ``doc_id``.  The rows are
+    thinned where they lie, to about twice as many as wanted, so what is sorted
+    in one place does not grow with the table."""
+    share = 2 * rows / max(df.count(), 1)
+    return df.where(unit_uniform("doc_id", seed=seed) < share).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows)
+
+
+def limit_arrow_batches(spark: SparkSession, rows: int = 1000, size: str = "8m") -> None:
     """Bound what a Python worker holds at once: long texts come in batches of
     few rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

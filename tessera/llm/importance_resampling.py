@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_text import LOWER, WORDS_AND_MARKS, mixed, running, slices, tokens
-from tessera.llm.common import limit_arrow_batches, materialise, unit_uniform, whole_rows
+from tessera.llm.common import bounded_sample, limit_arrow_batches, materialise, unit_uniform, whole_rows
 from tessera.sources.tables import read_table
 
 BUCKET_BITS = 16
@@ -77,7 +77,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def labelled_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
     """(doc_id, quality) of at most ``rows`` labelled documents, chosen by a hash of their ids."""
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return materialise(known.orderBy(F.xxhash64(F.lit(NOISE_SEED), "doc_id"), "doc_id").limit(rows))
+    return materialise(bounded_sample(known, rows, NOISE_SEED + 1))
 
 
 def log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.byte_text import LOWER, slices
-from tessera.llm.common import limit_arrow_batches
+from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, unit_uniform
 from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -149,8 +149,12 @@ def train(docs: DataFrame) -> ByteNetwork | None:
     held-out fold; None without any."""
     limit_arrow_batches(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(_SEED), "doc_id"), "doc_id", F.xxhash64("text"))
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("lang", "doc_id", "text").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TRAIN_ROWS)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))).select("lang", "doc_id", "text")
+    # Thinned where the rows lie, to about twice as many as wanted of each language.
+    share = 2 * TRAIN_ROWS / F.col("_rows")
+    counts = broadcast_if_small(materialise(known.groupBy(F.col("lang").alias("_l")).agg(F.count("*").alias("_rows"))))
+    sample = (known.join(counts, F.col("lang") == F.col("_l"))
+              .where(unit_uniform("doc_id", F.length("text"), seed=_SEED) < share).select("lang", "doc_id", "text").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TRAIN_ROWS)
               .select("lang", "_n", F.explode(_training_windows("text")).alias("window")).toPandas())
     if sample.empty:
         return None

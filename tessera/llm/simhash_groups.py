@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.byte_text import free_unused
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
 from tessera.llm.components import connected_components
 from tessera.sources.tables import read_table
@@ -61,7 +62,9 @@ def fingerprint(text: str | None) -> int:
 
 @F.arrow_udf(T.LongType())
 def fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([fingerprint(t.as_py()) for t in texts], pa.int64())
+    found = pa.array([fingerprint(t.as_py()) for t in texts], pa.int64())
+    free_unused()
+    return found
 
 
 def as_hex(value: Column) -> Column:
@@ -130,7 +133,9 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
         mask = sum(0xFF << 8 * p for p in places)
         mask -= (mask >> 63) << 64
         keys.append(F.xxhash64(F.lit(i), F.col("value").bitwiseAND(F.lit(mask).cast("long"))))
-    listed = distinct.select("value", F.explode(F.array(*keys)).alias("list"))
+    # Every fingerprint becomes many rows, so a few small partitions would soon be large.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = distinct.repartition(parts, "value").select("value", F.explode(F.array(*keys)).alias("list"))
     shared = listed.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / LIST_BLOCK).cast("long")
     own = F.pmod(F.xxhash64("value"), F.col("blocks"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.byte_text import LOWER, WORDS_AND_MARKS, slices, tokens
-from tessera.llm.common import limit_arrow_batches, materialise
+from tessera.llm.common import bounded_sample, limit_arrow_batches, materialise
 from tessera.sources.tables import read_table
 
 TRAIN_ROWS = 12_000
@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     limit_arrow_batches(docs.sparkSession)
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    sample = materialise(known.orderBy(F.xxhash64(F.lit(_SEED), "doc_id"), "doc_id").limit(TRAIN_ROWS))
+    sample = materialise(bounded_sample(known, TRAIN_ROWS, _SEED))
     rows = materialise(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # TRAIN_ROWS at most
                        .select("doc_id", "toxic", _distinct_terms("text").alias("terms")))
     terms = telling_terms(rows)
