@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WORD
 from tessera.llm.importance_resampling import resample_documents
 from tessera.llm.line_dedup import clean_documents
 from tessera.llm.piece_transducer import encode_documents
@@ -27,10 +26,11 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without lines seen earlier in the corpus.  A document of which
-    nothing is left goes."""
+    """Texts without lines seen earlier in the corpus.  A document goes if it
+    lost lines and all it has left are short lines that stand earlier, too: the
+    scraps of a copy no longer resemble its original."""
     changed = F.col("removed_lines").isNotNull()
-    cleaned = clean_documents(docs).where(~changed | F.col("text").rlike(WORD))
+    cleaned = clean_documents(docs).where(~changed | ~F.col("nothing_new"))
     return (cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

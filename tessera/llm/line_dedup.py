@@ -19,12 +19,13 @@ loses no match.
 
 Order is by document id, then position.  Lines of fewer than ``MIN_WORDS``
 words always stay, and lines of fewer than ``MIN_NEAR_WORDS`` words are only
-compared for equal words.
+compared for equal words.  A document may lose all but such short lines; the
+column ``nothing_new`` tells whether those, too, all repeat earlier lines.
 
 Defined cases: null texts have no lines and stay null; repeated rows (same id
 and text) count as one document and are cleaned alike; an empty table gives an
 empty result; further columns pass through unchanged, save that columns named
-``removed_lines`` or ``kept_in`` would appear twice.
+``removed_lines``, ``kept_in`` or ``nothing_new`` would appear twice.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ _LEFT, _RIGHT = np.uint64(0x51), np.uint64(0xA7)
 
 def _word_lines(texts: pa.Array) -> Iterator[tuple]:
     """For each slice of texts: word hashes as a sequence, and of every line
-    with enough words its row, number, first word and end word, and the byte
+    with words its row, number, first word and end word, and the byte
     limits of the line's words."""
     for first, _, data, offsets in slices(texts):
         words = tokens(data, offsets)
@@ -61,8 +62,6 @@ def _word_lines(texts: pa.Array) -> Iterator[tuple]:
         line = np.searchsorted(starts, words.start, "right") - 1
         begin = np.flatnonzero(np.diff(line, prepend=-1))
         end = np.append(begin[1:], len(line))
-        long = end - begin >= MIN_WORDS
-        begin, end = begin[long], end[long]
         row = rows[begin]
         number = np.searchsorted(breaks, words.start[begin]) - np.searchsorted(breaks, offsets[row])
         yield first + row, number.astype(np.int32), SequenceHash(words.hash), begin, end, data, words
@@ -90,10 +89,12 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = _half_keys(words, begin, end).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 4), pa.array(keys.ravel()))
             near = pa.array(end - begin >= MIN_NEAR_WORDS)
+            in_text = np.bincount(row)[row]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(number),
-                 _signed(mixed(words.of(begin, end))), pa.compute.if_else(near, lists, None)],
-                ["doc_id", "version", "line", "hash", "halves"])
+                 _signed(mixed(words.of(begin, end))), pa.compute.if_else(near, lists, None),
+                 pa.array(end - begin < MIN_WORDS), pa.array(in_text.astype(np.int32))],
+                ["doc_id", "version", "line", "hash", "halves", "short", "in_text"])
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,37 +175,45 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line, kept): every line to remove, with the place of
-    the earlier line that stands for it.  ``docs`` has doc_id, version, text."""
+    """(doc_id, version, line, short, in_text, kept): every line that repeats an
+    earlier one, with the place of the line that stands for it, whether it is too
+    short to be removed, and the number of lines with words in its text.
+    ``docs`` has doc_id, version, text."""
     limit_arrow_batches(docs.sparkSession)
-    lines = materialise(docs.where("text IS NOT NULL").mapInArrow(_read_lines, f"{_LINE}, hash long, halves array<long>"))
+    lines = materialise(docs.where("text IS NOT NULL").mapInArrow(
+        _read_lines, f"{_LINE}, hash long, halves array<long>, short boolean, in_text int"))
     distinct = materialise(lines.groupBy("hash").agg(F.min(_place()).alias("first"), F.max(_place()).alias("_last"),
                                                      F.first("halves").alias("halves")))
     near = near_lines(docs, distinct)
-    # Only lines that occur in several places or have a near line can go.
+    # Only lines that occur in several places or have a near line are repeats.
     known = (distinct.select("hash", "first", (F.col("first") != F.col("_last")).alias("_again")).join(near, "hash", "left")
              .where("_again OR earlier IS NOT NULL").select("hash", F.coalesce("earlier", "first").alias("kept")))
-    return lines.select("doc_id", "version", "line", "hash").join(known, "hash").where(_place() > F.col("kept")).drop("hash")
+    return lines.drop("halves").join(known, "hash").where(_place() > F.col("kept")).drop("hash")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and two more columns:
-    ``removed_lines``, their numbers from 0, and ``kept_in``, the ids of the
-    documents that hold the lines which stay."""
+    """``docs`` with repeated lines taken out of ``text``, and three more columns:
+    ``removed_lines``, their numbers from 0, ``kept_in``, the ids of the
+    documents that hold the lines which stay, and ``nothing_new``, whether all
+    lines repeat earlier ones, those too short to be removed included.  All
+    three are null where no line was removed."""
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     gone = materialise(repeated_lines(known)
                        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-                       .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"),
-                            F.sort_array(F.collect_set("kept.doc_id")).alias("kept_in")))
+                       .agg(F.sort_array(F.collect_set(F.when(~F.col("short"), F.col("line")))).alias("removed_lines"),
+                            F.sort_array(F.collect_set(F.when(~F.col("short"), F.col("kept.doc_id")))).alias("kept_in"),
+                            (F.size(F.collect_set("line")) == F.max("in_text")).alias("nothing_new"))
+                       .where(F.size("removed_lines") > 0))
     gone = broadcast_if_small(gone)
     left = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
     text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_version"))
     return (whole_rows(docs).join(gone, same, "left")
-            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "removed_lines", "kept_in"))
+            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+                    "removed_lines", "kept_in", "nothing_new"))
 
 
 def clean_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return clean_documents(docs)
+    return clean_documents(docs).drop("nothing_new")
