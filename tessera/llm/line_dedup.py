@@ -18,8 +18,10 @@ intact, so lines whose halves occur nowhere else are set aside first; this
 loses no match.
 
 Order is by document id, then position.  Lines of fewer than ``MIN_WORDS``
-words always stay, and lines of fewer than ``MIN_NEAR_WORDS`` words are only
-compared for equal words.  A document may lose all but such short lines; the
+words always stay if they also have fewer than ``MIN_CHARS`` characters; a
+script without spaces writes whole sentences as one word.  Lines of fewer than
+``MIN_NEAR_WORDS`` words are only compared for equal words, as one word in so
+few can make another statement.  A document may lose all but such short lines; the
 column ``nothing_new`` tells whether those, too, all repeat earlier lines.
 
 Defined cases: null texts have no lines and stay null; repeated rows (same id
@@ -38,11 +40,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.byte_text import SequenceHash, mixed, slices, tokens
+from tessera.llm.byte_text import SequenceHash, Tokens, mixed, slices, tokens
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
 from tessera.sources.tables import read_table
 
 MIN_WORDS = 5
+#: Characters other than white space.
+MIN_CHARS = 16
 MIN_NEAR_WORDS = 10
 
 _LINE = "doc_id long, version long, line int"
@@ -71,6 +75,17 @@ def _signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
 
+def _short(data: np.ndarray, words: Tokens, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which lines have both few words and few characters."""
+    short = end - begin < MIN_WORDS
+    few = np.flatnonzero(short)
+    for i, s, t in zip(few.tolist(), words.start[begin[few]].tolist(), words.end[end[few] - 1].tolist()):
+        line = data[s:t]
+        # Every character has one byte that does not continue another.
+        short[i] = np.count_nonzero((line & 0xC0 != 0x80) & (line > 32)) < MIN_CHARS
+    return short
+
+
 def _half_keys(words: SequenceHash, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Four keys for each line: its halves as they are, and as they would be
     after losing a word in the other half."""
@@ -85,7 +100,7 @@ def _half_keys(words: SequenceHash, begin: np.ndarray, end: np.ndarray) -> np.nd
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, number, words, begin, end, _, _ in _word_lines(batch.column("text")):
+        for row, number, words, begin, end, data, limits in _word_lines(batch.column("text")):
             keys = _half_keys(words, begin, end).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 4), pa.array(keys.ravel()))
             near = pa.array(end - begin >= MIN_NEAR_WORDS)
@@ -93,7 +108,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(number),
                  _signed(mixed(words.of(begin, end))), pa.compute.if_else(near, lists, None),
-                 pa.array(end - begin < MIN_WORDS), pa.array(in_text.astype(np.int32))],
+                 pa.array(_short(data, limits, begin, end)), pa.array(in_text.astype(np.int32))],
                 ["doc_id", "version", "line", "hash", "halves", "short", "in_text"])
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tessera.llm.line_dedup import MIN_NEAR_WORDS, MIN_WORDS, clean_documents, words_apart
+from tessera.llm.line_dedup import MIN_CHARS, MIN_NEAR_WORDS, MIN_WORDS, clean_documents, words_apart
 from tests.llm.rows import documents, prose
 
 
@@ -20,7 +20,7 @@ def expected_removals(texts):
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
             words = line.encode().split()
-            if len(words) < MIN_WORDS:
+            if len(words) < MIN_WORDS and len("".join(line.split())) < MIN_CHARS:
                 continue
             if any(words == s or min(len(words), len(s)) >= MIN_NEAR_WORDS and word_distance(words, s) <= 1 for s in seen):
                 out.setdefault(i, []).append(n)
@@ -57,6 +57,14 @@ def test_removals_match_all_pairs(spark, texts):
         assert r.text == lines
 
 
+def test_long_lines_of_few_words_are_compared(spark):
+    # Made-up sentences in scripts without spaces, and a short notice.
+    repeated = ["这个句子没有空格但是它很长所以也要比较一次。", "ประโยคนี้ไม่มีช่องว่างแต่ยาวพอที่จะเปรียบเทียบ", "All  rights reserved."]
+    texts = ["\n".join(["目录", *repeated, "Contents"]), "\n".join(["目录", *repeated, "Contents", "别的句子也没有空格但是它在这里只出现一次。"])]
+    got = {r.doc_id: r.removed_lines for r in clean_documents(documents(spark, texts)).collect()}
+    assert got == {0: None, 1: [1, 2, 3]} and expected_removals(texts) == {1: [1, 2, 3]}
+
+
 def test_repeated_rows_count_as_one(spark):
     row = (1, prose(1, 12), "a")
     got = clean_documents(documents(spark, [row, row, (2, prose(1, 12), "a"), (None, prose(2, 12), "a")])).collect()
