@@ -74,8 +74,10 @@ class LineIndex:
         """Vectors that collide with the query on enough lines."""
         n, lines = len(self.vectors), len(self.shift)
         wanted, need = min(n, wanted), ceil(THRESHOLD * lines)
-        centre, hits, width = query @ self.lines + self.shift, np.zeros(n, np.int64), self.unit
+        hits, width = np.zeros(n, np.int64), self.unit
         first = np.arange(lines) * n  # where each line begins
+        # A query beyond the vectors of a line starts from the outermost of them.
+        centre = np.clip(query @ self.lines + self.shift, self.places[first], self.places[first + n - 1])
         low = high = np.searchsorted(self.places, centre)
         while True:
             # A window never leaves its line.
