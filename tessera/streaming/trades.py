@@ -17,6 +17,8 @@ previous alerts, is a per-symbol fold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -239,23 +241,32 @@ def _anchor_fold(close: np.ndarray, anchor: float | None, threshold: float):
 def price_alerts(silver_rows: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Alerts when a tick is at least ``threshold`` away from the symbol's
     anchor price; the anchor moves only on an alert.  Each alert depends on
-    the previous ones, so this is a fold over the symbol's ticks in order."""
+    the previous ones, so this is a fold over the symbol's ticks in order.  It
+    streams through sorted partitions and carries the anchor from batch to
+    batch, so no symbol's ticks are held in memory at once."""
     t = silver_rows.select("symbol", "trade_id", "event_timestamp", F.col("price").alias("close_price"))
 
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_timestamp", "trade_id"], kind="mergesort")
-        close = pdf["close_price"].to_numpy()
-        hits, before, _ = _anchor_fold(close, None, threshold)
-        sel = pdf.iloc[hits]
-        prev = np.array(before, dtype="float64")
-        cur = sel["close_price"].to_numpy(dtype="float64")
-        change = np.abs(cur - prev) / prev * 100 if len(hits) else np.array([], dtype="float64")
-        return pd.DataFrame({
-            "symbol": sel["symbol"].to_numpy(), "trade_id": sel["trade_id"].to_numpy(),
-            "event_timestamp": sel["event_timestamp"].to_numpy(), "previous_price": prev,
-            "current_price": cur, "change_percent": change, "alert_type": "price_change"})
-
-    out = t.groupBy("symbol").applyInPandas(per_symbol, PRICE_ALERT_SCHEMA)
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbol, anchor = None, None
+        for pdf in batches:
+            symbols, close = pdf["symbol"].to_numpy(), pdf["close_price"].to_numpy()
+            hits, before = [], []
+            edges = [0, *(np.nonzero(symbols[1:] != symbols[:-1])[0] + 1), len(pdf)] if len(pdf) else [0]
+            for a, b in zip(edges[:-1], edges[1:]):
+                if symbols[a] != symbol:
+                    symbol, anchor = symbols[a], None
+                at, prev, anchor = _anchor_fold(close[a:b], anchor, threshold)
+                hits += [a + i for i in at]
+                before += prev
+            sel, prev = pdf.iloc[hits], np.array(before, dtype="float64")
+            cur = sel["close_price"].to_numpy(dtype="float64")
+            yield pd.DataFrame({
+                "symbol": sel["symbol"].to_numpy(), "trade_id": sel["trade_id"].to_numpy(),
+                "event_timestamp": sel["event_timestamp"].to_numpy(), "previous_price": prev,
+                "current_price": cur, "change_percent": np.abs(cur - prev) / prev * 100, "alert_type": "price_change"})
+
+    out = (t.repartition("symbol").sortWithinPartitions("symbol", "event_timestamp", "trade_id")
+           .mapInPandas(fold, PRICE_ALERT_SCHEMA))
     return out.withColumn("change_percent", F.round("change_percent", 2))
 
 

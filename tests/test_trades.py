@@ -58,6 +58,21 @@ def test_price_alert_anchor_moves_only_on_alert(spark):
     assert [r["previous_price"] for r in out] == [100.0, 106.0]
 
 
+def test_price_alert_anchor_outlasts_a_batch(spark):
+    closes = [100, 103, 106, 108, 112, 113, 90]
+    both = _ticks(spark, closes).unionAll(_ticks(spark, closes[::-1]).withColumn("symbol", F.lit("XYZ"))).repartition(3)
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        alerts = tr.price_alerts(both)
+        got = [(r.symbol, r.previous_price, r.current_price) for r in alerts.orderBy("symbol", "event_timestamp").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    assert got == [("ABC", 100, 106), ("ABC", 106, 112), ("ABC", 112, 90), ("XYZ", 90, 113), ("XYZ", 113, 106), ("XYZ", 106, 100)]
+    # Python gets batches of bounded size, never a symbol's ticks as one group.
+    assert "FlatMapGroups" not in alerts._jdf.queryExecution().toString()
+
+
 def test_moving_window_counts_only_last_n(spark):
     closes = list(range(1, 16))
     out = tr.moving_stats(tr.ticks(_ticks(spark, closes)), n=10).orderBy("event_timestamp").collect()
