@@ -3,18 +3,20 @@
 Frequent phrases are found by Toivonen's method.  A phrase can only be frequent
 if the phrases without its first and without its last word are.
 
-1. A sample of text pieces, counted with a lowered threshold, proposes phrases.
-2. A full pass counts exactly all proposed phrases and their *negative border*:
-   what is not proposed although both of its shorter phrases are.
-3. If a phrase of the border turns out frequent, the sample has missed it, and
-   longer phrases around it have not been counted yet.  Another pass counts
-   just these, and so on until no border phrase fails.
+1. A sample of the texts, counted with a lowered threshold, proposes phrases.
+2. A full pass counts their *negative border*: what is not proposed although both
+   of its shorter phrases are.  Where a border phrase turns out frequent, the
+   sample has missed it.
+3. An expansion pass counts exactly what was proposed, what failed at the border,
+   and all longer phrases around failed ones as far as nothing shorter in them is
+   known to be rare.  That closes the search: no frequent phrase is left out.
 
-So the sample decides how much is counted and how often, never the result.
+So the sample decides how much is counted, never the result.
 
-Which phrases are proposed is sent to the tasks as bits by hash, of fixed size.
-Phrases that share a bit with a proposed one are counted without need, which
-costs time but changes nothing.  Counting compares the words themselves.
+The border is as large as the corpus, and nearly all of it occurs once, so it is
+counted by hash: no count comes out too low, and one that is too high only has a
+phrase counted without need.  Likewise, which phrases are proposed is sent to the
+tasks as bits by hash, of fixed size.  The last pass counts words as they are.
 
 A phrase of k words is scored by its weakest cut: how many times more often it
 occurs than its two parts would meet by chance.
@@ -26,23 +28,25 @@ result; columns other than ``doc_id``, ``text`` and ``lang`` are not read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_text import LOWER, Tokens, mixed, running, slices, tokens
+from tessera.llm.byte_text import LOWER, mixed, running, slices, tokens
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise
 from tessera.sources.tables import read_table
 
 MIN_COUNT, MAX_WORDS, BEST = 100, 5, 2000
 #: A phrase goes if a longer one around it occurs at least this many percent as often.
 COVERED_PERCENT = 100
-#: Share of text pieces in the sample, and how far its threshold lies below its share of MIN_COUNT.
-SAMPLE_SHARE, LOWERED = 0.2, 0.3
+#: The sample's share of all runs of so many words, and how far its threshold lies below its share of MIN_COUNT.
+SAMPLE_SHARE, SAMPLE_WORDS, LOWERED = 0.05, 64, 0.6
 FILTER_BITS = 2**26
 SLICE_BYTES = 1 << 21
 
@@ -61,6 +65,10 @@ class PhraseFilter:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    def __reduce__(self) -> tuple:
+        """Mostly zeros, so it travels compressed."""
+        return _unpacked, (zlib.compress(self.bits, 1),)
+
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes & np.uint64(FILTER_BITS - 1)
         return self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
@@ -80,80 +88,83 @@ class PhraseFilter:
         return cls(np.zeros(FILTER_BITS // 8, np.uint8))
 
 
-class Everything(PhraseFilter):
-    def __init__(self):
-        super().__init__(np.zeros(0, np.uint8))
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        return np.ones(len(hashes), bool)
+def _unpacked(bits: bytes) -> PhraseFilter:
+    return PhraseFilter(np.frombuffer(zlib.decompress(bits), np.uint8))
 
 
 class WordRun:
-    """The words of a slice of texts, lower-cased and numbered, with the text
-    piece and language of each."""
+    """The words of a slice of texts, lower-cased, with the text piece and
+    language of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: list[str]):
         data = LOWER[data]
-        found: Tokens = tokens(data, offsets, _WORDS)
-        row = found.rows()
-        breaks = running(_BREAKS[data].astype(np.int64))
-        self.piece = breaks[found.start] + row
-        self.piece_in_text = breaks[found.start] - breaks[offsets[row]]
-        self.row, self.hash = row, found.hash
+        found = tokens(data, offsets, _WORDS)
+        self.row = found.rows()
+        self.piece = running(_BREAKS[data].astype(np.int32))[found.start] + self.row
+        self.in_text = np.arange(len(self.row)) - found.bounds[self.row]
         names, code = np.unique(languages, return_inverse=True)
-        self.names, self.language = names.tolist(), code[row]
-        # All words in one buffer, each followed by a space.
-        size = found.end - found.start
-        self.end = np.cumsum(size + 1)
-        self.start = self.end - size - 1
-        letters = data[_WORDS[data] > 0]
-        self.text = np.full(int(size.sum()) + len(size), 32, np.uint8)
-        self.text[np.arange(len(letters)) + np.repeat(np.arange(len(size)), size)] = letters
-        places = running(size)
-        words = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(places), pa.py_buffer(letters)])
-        self.number = words.dictionary_encode().indices.to_numpy()
-
-    def chosen(self, keep: np.ndarray) -> WordRun:
-        for name in ("piece", "piece_in_text", "row", "hash", "language", "start", "end", "number"):
-            setattr(self, name, getattr(self, name)[keep])
-        return self
-
-    def phrases(self, filters: list[PhraseFilter], longest: int) -> Iterator[tuple]:
-        """(words, first place, count, hash, counted before) of the distinct
-        phrases for each number of words.  Counted are single words and phrases
-        whose two shorter phrases are counted and in the last filter; counted
-        before is what one of the other filters would have counted."""
-        if not len(self.number):
-            return
-        _, at, code, count = np.unique(self.number.astype(np.int64) * len(self.names) + self.language,
-                                       return_index=True, return_inverse=True, return_counts=True)
-        names = np.array([xxhash.xxh64_intdigest(n) for n in self.names], np.uint64)
-        hashes = mixed(self.hash[at] * _MULTIPLIER + names[self.language[at]])
-        yield 1, at, count, hashes, np.full(len(at), len(filters) > 1)
-        inside = [f.holds(hashes) for f in filters]
-        for words in range(2, longest + 1):
-            place = np.flatnonzero((self.piece[:1 - words] == self.piece[words - 1:]) & (code[:1 - words] >= 0)
-                                   & (code[1:len(code) - words + 2] >= 0))
-            place = place[inside[-1][code[place]] & inside[-1][code[place + 1]]]
-            if not len(place):
+        self.names, self.language = names.tolist(), code[self.row]
+        seeds = np.array([xxhash.xxh64_intdigest(n) for n in self.names], np.uint64)
+        self.hash = mixed(found.hash * _MULTIPLIER + seeds[self.language])
+        self._letters, self._size = data[_WORDS[data] > 0], found.end - found.start
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """The number of each word, and the words by number."""
+        words = pa.Array.from_buffers(pa.large_binary(), len(self._size), [None, pa.py_buffer(running(self._size)), pa.py_buffer(self._letters)])
+        words = words.dictionary_encode()
+        return words.indices.to_numpy(), words.dictionary
+
+    def longer(self, place: np.ndarray, words: int) -> np.ndarray:
+        """Of phrases of so many words at ascending places, the indexes of those
+        that make a phrase of one word more with the next."""
+        following = np.flatnonzero(place[1:] == place[:-1] + 1)
+        at = place[following]
+        return following[self.piece[at] == self.piece[np.minimum(at + words, len(self.piece) - 1)]]
+
+    def sampled(self, chosen: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """Hashes of all phrases among the chosen words."""
+        place = np.flatnonzero(chosen)
+        hashes = self.hash[place]
+        for words in range(1, longest + 1):
+            yield hashes
+            next_ = self.longer(place, words)
+            place, hashes = place[next_], _joined(hashes, next_)
+
+    def border(self, proposed: PhraseFilter, longest: int) -> Iterator[np.ndarray]:
+        """Hashes of the phrases that are not proposed although both of their
+        shorter phrases are."""
+        place, hashes = np.arange(len(self.hash)), self.hash
+        for words in range(1, longest + 1):
+            inside = proposed.holds(hashes)
+            yield hashes[~inside]
+            place, hashes = place[inside], hashes[inside]
+            next_ = self.longer(place, words)
+            place, hashes = place[next_], _joined(hashes, next_)
+
+    def counted(self, proposed: PhraseFilter, hopeful: PhraseFilter, longest: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """For each number of words: languages, texts and counts of the distinct
+        phrases that may be frequent.  These are the hopeful ones and those
+        beyond the border of ``proposed``, if all of their shorter phrases may be."""
+        number, dictionary = self.numbered()
+        place, hashes, code = np.arange(len(number)), self.hash, number.astype(np.int64) * len(self.names) + self.language
+        within = np.ones(len(place), bool)
+        for words in range(1, longest + 1):
+            keep = np.flatnonzero(~within | hopeful.holds(hashes))
+            if not len(keep):
                 return
-            _, first, new, count = np.unique(code[place] * len(hashes) + code[place + 1],
-                                             return_index=True, return_inverse=True, return_counts=True)
+            place, hashes, within = place[keep], hashes[keep], within[keep]
+            _, first, code, count = np.unique(code[keep], return_index=True, return_inverse=True, return_counts=True)
             at = place[first]
-            left, right = code[at], code[at + 1]
-            hashes = mixed(hashes[left] * _MULTIPLIER + hashes[right])
-            counted = [i[left] & i[right] for i in inside]
-            yield words, at, count, hashes, np.any(counted[:-1], axis=0) if len(filters) > 1 else np.zeros(len(at), bool)
-            inside = [c & f.holds(hashes) for c, f in zip(counted, filters)]
-            code = np.full(len(code), -1)
-            code[place] = new
-
-    def texts(self, at: np.ndarray, words: int) -> pa.Array:
-        """The phrases of so many words from the given places on."""
-        start, size = self.start[at], self.end[at + words - 1] - 1 - self.start[at]
-        ends = running(size)
-        letters = self.text[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
-        return pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(letters)]).cast(pa.string())
+            parts = [dictionary.take(pa.array(number[at + i])) for i in range(words)]
+            text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if words > 1 else parts[0]
+            yield self.language[at], text.cast(pa.string()), count
+            next_, within = self.longer(place, words), within & proposed.holds(hashes)
+            place, hashes, within = place[next_], _joined(hashes, next_), within[next_] & within[next_ + 1]
+            code = code[next_] * len(count) + code[next_ + 1]
+
+
+def _joined(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return mixed(hashes[at] * _MULTIPLIER + hashes[at + 1])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[WordRun, pa.RecordBatch]]:
@@ -163,44 +174,94 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[WordRun, pa.Recor
             yield WordRun(data, offsets, languages[first:end]), batch.slice(first, end - first)
 
 
+# ---------------------------------------------------------------------------
+# Counting by hash.
+
+_BLOCKS = "part int, hashes binary"
+
+
+def hash_blocks(hashes: np.ndarray, parts: int, enough: int) -> list[pa.Array]:
+    """Hashes dealt to parts, each as one block of 32-bit numbers in order.
+    Most phrases of a border occur once in all texts, so a few bytes for each
+    matter.  More than ``enough`` equal ones say no more than that many."""
+    keys = np.sort((hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | hashes & np.uint64(2**32 - 1))
+    if len(keys) > enough:
+        keys = np.concatenate([keys[:enough], keys[enough:][keys[enough:] != keys[:-enough]]])
+    part = (keys >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(first, len(keys)).astype(np.int32) * 4
+    blocks = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(keys.astype(np.uint32))])
+    return [pa.array(part[first]), blocks]
+
+
+def frequent_hashes(blocks: DataFrame, enough: int) -> DataFrame:
+    """(hash): the 32-bit numbers that occur ``enough`` times in their part.
+    Different phrases may share one, so none that is frequent is missing."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def often() -> pa.RecordBatch:
+            numbers = np.sort(np.frombuffer(b"".join(held), np.uint32))
+            found = numbers[enough - 1:][numbers[enough - 1:] == numbers[:max(0, len(numbers) - enough + 1)]]
+            return pa.RecordBatch.from_arrays([pa.array(found[np.diff(found, prepend=found[:1] + np.uint32(1)) != 0].astype(np.int64))], ["hash"])
+
+        part, held = None, []
+        for batch in batches:
+            for p, block in zip(batch.column("part").to_pylist(), batch.column("hashes").to_pylist()):
+                if p != part and held:
+                    yield often()
+                    held = []
+                part = p
+                held.append(block)
+        yield often()
+
+    return blocks.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "hash long")
+
+
+def _parts(spark: SparkSession) -> int:
+    """Several parts for each shuffle partition, so a task holds a fraction of its partition at once."""
+    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # ---------------------------------------------------------------------------
 # Passes over the corpus.
 
 def proposed_phrases(texts: DataFrame, min_count: int, share: float, lowered: float, longest: int) -> DataFrame:
-    """(hash): phrases that are frequent in a sample of the text pieces."""
+    """(hash): phrases that are frequent in a sample of short runs of words."""
+    enough, parts = max(1, int(min_count * share * lowered)), _parts(texts.sparkSession)
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, rows in _runs(batches):
             ids = rows.column("doc_id").fill_null(0).to_numpy().view(np.uint64)
-            draw = mixed((ids[run.row] + _SAMPLE_SEED) * _MULTIPLIER + run.piece_in_text.astype(np.uint64))
-            for _, _, count, hashes, _ in run.chosen((draw >> np.uint64(11)) < share * 2**53).phrases([Everything()], longest - 1):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "n"])
+            draw = mixed((ids[run.row] + _SAMPLE_SEED) * _MULTIPLIER + (run.in_text // SAMPLE_WORDS).astype(np.uint64))
+            found = np.concatenate(list(run.sampled((draw >> np.uint64(11)) < share * 2**53, longest - 1)))
+            yield pa.RecordBatch.from_arrays(hash_blocks(found, parts, enough), ["part", "hashes"])
 
-    return (texts.mapInArrow(sample, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(1, int(min_count * share * lowered))).select("hash"))
+    return frequent_hashes(texts.mapInArrow(sample, _BLOCKS), enough)
 
 
-def counted_phrases(texts: DataFrame, filters: list[PhraseFilter], longest: int) -> DataFrame:
-    """(lang, phrase, words, hash, proposed, n): exact counts of what the last
-    filter lets through and no earlier pass has counted.  In the first pass the
-    phrase of no words has the number of all words."""
+def failed_phrases(texts: DataFrame, proposed: PhraseFilter, min_count: int, longest: int) -> DataFrame:
+    """(hash): phrases of the negative border that may be frequent."""
+    parts = _parts(texts.sparkSession)
+
+    def border(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, _ in _runs(batches):
+            found = np.concatenate(list(run.border(proposed, longest)))
+            yield pa.RecordBatch.from_arrays(hash_blocks(found, parts, min_count), ["part", "hashes"])
+
+    return frequent_hashes(texts.mapInArrow(border, _BLOCKS), min_count)
+
+
+def counted_phrases(texts: DataFrame, proposed: PhraseFilter, hopeful: PhraseFilter, longest: int) -> DataFrame:
+    """(lang, phrase, words, n): exact counts of all phrases that may be
+    frequent; the phrase of no words has the number of all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "phrase", "words", "hash", "proposed", "n"]
         for run, _ in _runs(batches):
-            languages = pa.array(run.names, pa.string())
-            if len(filters) == 1:
-                size, none = len(languages), np.zeros(len(languages), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [languages, pa.array([""] * size, pa.string()), pa.array(none.astype(np.int32)), pa.array(none), pa.array([True] * size),
-                     pa.array(np.bincount(run.language, minlength=size))], names)
-            for words, at, n, hashes, before in run.phrases(filters, longest):
-                at, n, hashes = at[~before], n[~before], hashes[~before]
-                if len(at):
-                    yield pa.RecordBatch.from_arrays(
-                        [languages.take(pa.array(run.language[at])), run.texts(at, words), pa.array(np.full(len(at), words, np.int32)),
-                         pa.array(hashes.view(np.int64)), pa.array(filters[-1].holds(hashes)), pa.array(n)], names)
-
-    return (texts.mapInArrow(count, "lang string, phrase string, words int, hash long, proposed boolean, n long")
-            .groupBy("lang", "phrase", "words", "hash", "proposed").agg(F.sum("n").alias("n")))
+            names, every = pa.array(run.names, pa.string()), np.arange(len(run.names))
+            none = every, pa.array([""] * len(every), pa.string()), np.bincount(run.language, minlength=len(every))
+            for words, (language, text, n) in enumerate([none, *run.counted(proposed, hopeful, longest)]):
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(language)), text, pa.array(np.full(len(n), words, np.int32)), pa.array(n)],
+                                                 ["lang", "phrase", "words", "n"])
+
+    return texts.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, share: float = SAMPLE_SHARE,
@@ -211,15 +272,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("lang", F.lit("und")).alias("lang"))
-    filters = [PhraseFilter.empty().plus(proposed_phrases(texts, min_count, share, lowered, longest))]
-    found = None
-    while True:
-        frequent = materialise(counted_phrases(texts, filters, longest).where((F.col("n") >= min_count) | (F.col("words") == 0)))
-        found = frequent if found is None else found.unionAll(frequent)
-        missed = frequent.where(~F.col("proposed") & (F.col("words") < longest))
-        if missed.isEmpty():
-            return found.select("lang", "phrase", "words", "n")
-        filters.append(filters[-1].plus(missed))
+    proposed = PhraseFilter.empty().plus(proposed_phrases(texts, min_count, share, lowered, longest))
+    hopeful = proposed.plus(failed_phrases(texts, proposed, min_count, longest))
+    return materialise(counted_phrases(texts, proposed, hopeful, longest).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 # ---------------------------------------------------------------------------

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from tessera.llm import phrase_mining
 from tessera.llm.phrase_mining import collocations, collocations_job, frequent_phrases
 
 SCHEMA = "doc_id long, text string, lang string, n long, a long, phrase string"
@@ -55,15 +54,12 @@ def test_collocations_equal_plain_ones(spark, share):
         assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 12, 25, percent)
 
 
-def test_missed_phrases_are_counted_by_later_passes(spark, monkeypatch):
-    """Without a sample every frequent word fails at first."""
-    rows, passes = made_up_rows(9), []
-    real = phrase_mining.counted_phrases
-    monkeypatch.setattr(phrase_mining, "counted_phrases", lambda *a: passes.append(1) or real(*a))
+@pytest.mark.parametrize("share", [0.0, 0.1])
+def test_phrases_missed_by_the_sample_are_found(spark, share):
+    rows = made_up_rows(9)
     docs = spark.createDataFrame([(*r, 1, 1, "x") for r in rows], SCHEMA)
-    got = {(r.lang, tuple(r.phrase.split(" ")) if r.words else ()): r.n for r in frequent_phrases(docs, 10, share=0.0).collect()}
+    got = {(r.lang, tuple(r.phrase.split(" ")) if r.words else ()): r.n for r in frequent_phrases(docs, 10, share=share, lowered=5.0).collect()}
     assert got == {(lang, p): n for lang, c in plain_counts(rows).items() for p, n in c.items() if n >= 10 or not p}
-    assert len(passes) == 5
 
 
 def test_empty_and_wordless_tables(spark, odd):
