@@ -19,10 +19,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, items: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count shows it has at most
-    ``max_rows`` narrow rows; beyond that the join is left to shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    ``max_rows`` narrow rows; beyond that the join is left to shuffle.  For rows
+    with lists, ``items`` is the number of values in them, which count like rows."""
+    if items is None:
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    rows, listed = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(items), F.lit(0))).first()
+    return F.broadcast(df) if rows + listed <= max_rows else df
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ keys, itself and every variant with one word left out.
 
 Both cases need only the earliest line of a key, never the pairs within it.
 The word distance of every match is then verified on the lines themselves, and
-only the earliest line stays.
+only the earliest line stays.  Equal lines are known by a 128-bit digest of their
+words as written, so different lines are never taken for the same.
 
 Emitting a variant per word of the corpus would be wasteful, since most lines
 have no near line.  One edit leaves the left or the right half of a line
@@ -19,15 +20,14 @@ loses no match.
 
 Order is by document id, then position.  Lines of fewer than ``MIN_WORDS``
 words always stay if they also have fewer than ``MIN_CHARS`` characters; a
-script without spaces writes whole sentences as one word.  Lines of fewer than
-``MIN_NEAR_WORDS`` words are only compared for equal words, as one word in so
-few can make another statement.  A document may lose all but such short lines; the
-column ``nothing_new`` tells whether those, too, all repeat earlier lines.
+script without spaces writes whole sentences as one word.  Such sentences are
+compared for equal words.  A document may lose all but short lines; the column
+``nothing_new`` tells whether those, too, all repeat earlier lines.
 
 Defined cases: null texts have no lines and stay null; repeated rows (same id
 and text) count as one document and are cleaned alike; an empty table gives an
 empty result; further columns pass through unchanged, save that columns named
-``removed_lines``, ``kept_in`` or ``nothing_new`` would appear twice.
+``removed_lines``, ``kept_in`` or ``nothing_new`` are replaced.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +48,6 @@ from tessera.sources.tables import read_table
 MIN_WORDS = 5
 #: Characters other than white space.
 MIN_CHARS = 16
-MIN_NEAR_WORDS = 10
 
 _LINE = "doc_id long, version long, line int"
 _LEFT, _RIGHT = np.uint64(0x51), np.uint64(0xA7)
@@ -71,6 +71,14 @@ def _word_lines(texts: pa.Array) -> Iterator[tuple]:
         yield first + row, number.astype(np.int32), SequenceHash(words.hash), begin, end, data, words
 
 
+def _digests(data: np.ndarray, words: Tokens, begin: np.ndarray, end: np.ndarray) -> list[pa.Array]:
+    """Both halves of the digest of each line's words, joined by single spaces."""
+    text = data.tobytes()
+    digests = b"".join([xxhash.xxh3_128_digest(b" ".join(text[s:t].split()))
+                        for s, t in zip(words.start[begin].tolist(), words.end[end - 1].tolist())])
+    return [pa.array(half) for half in np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()]
+
+
 def _signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
@@ -103,13 +111,13 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, number, words, begin, end, data, limits in _word_lines(batch.column("text")):
             keys = _half_keys(words, begin, end).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 4), pa.array(keys.ravel()))
-            near = pa.array(end - begin >= MIN_NEAR_WORDS)
+            near = pa.array(end - begin >= MIN_WORDS)
             in_text = np.bincount(row)[row]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(number),
-                 _signed(mixed(words.of(begin, end))), pa.compute.if_else(near, lists, None),
+                 *_digests(data, limits, begin, end), pa.compute.if_else(near, lists, None),
                  pa.array(_short(data, limits, begin, end)), pa.array(in_text.astype(np.int32))],
-                ["doc_id", "version", "line", "hash", "halves", "short", "in_text"])
+                ["doc_id", "version", "line", "hash", "check", "halves", "short", "in_text"])
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +170,16 @@ def _same_document(other: DataFrame, df: DataFrame) -> Column:
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(hash, earlier): each distinct line with the place of an earlier line
-    one word away.  ``distinct`` has each line's hash, first place and halves."""
-    halves = distinct.where("halves IS NOT NULL").select("hash", "first", F.explode("halves").alias("half"))
+    """(place, earlier): first places of distinct lines with the place of an
+    earlier line one word away.  ``distinct`` has each line's hash, first place
+    and halves.  Only the hash goes with the halves, as there are four to a line."""
+    halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).where("_a != _b").select("half")
-    hopeful = halves.join(shared, "half", "left_semi").select("first").distinct()
-    by_document = broadcast_if_small(materialise(
-        hopeful.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
-        .agg(F.collect_set("first.line").alias("chosen"))), 50_000)
+    hopeful = broadcast_if_small(materialise(halves.join(shared, "half", "left_semi").select("hash").distinct()))
+    chosen = materialise(distinct.select("hash", "first").join(hopeful, "hash", "left_semi")
+                         .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
+                         .agg(F.collect_set("first.line").alias("chosen")))
+    by_document = broadcast_if_small(chosen, items=F.size("chosen"))
     variants = materialise(
         docs.join(by_document, _same_document(by_document, docs)).select("doc_id", "version", "text", "chosen")
         .mapInArrow(_emit_variants, f"{_LINE}, key long, gone int, words string")
@@ -185,8 +195,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     verified = (pairs.join(lines.select("place", F.col("words").alias("_x")), "place")
                 .join(lines.select(F.col("place").alias("earlier"), F.col("words").alias("_y")), "earlier")
                 .where(_distance("_x", "_y") <= 1))
-    return (verified.groupBy("place").agg(F.min("earlier").alias("earlier"))
-            .join(distinct.select("hash", F.col("first").alias("place")), "place").select("hash", "earlier"))
+    return verified.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -196,14 +205,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id, version, text."""
     limit_arrow_batches(docs.sparkSession)
     lines = materialise(docs.where("text IS NOT NULL").mapInArrow(
-        _read_lines, f"{_LINE}, hash long, halves array<long>, short boolean, in_text int"))
-    distinct = materialise(lines.groupBy("hash").agg(F.min(_place()).alias("first"), F.max(_place()).alias("_last"),
-                                                     F.first("halves").alias("halves")))
-    near = near_lines(docs, distinct)
+        _read_lines, f"{_LINE}, hash long, check long, halves array<long>, short boolean, in_text int"))
+    distinct = materialise(lines.groupBy("hash", "check").agg(F.min(_place()).alias("first"), F.max(_place()).alias("_last"),
+                                                              F.first("halves").alias("halves")))
+    near = near_lines(docs, distinct).withColumnRenamed("place", "first")
     # Only lines that occur in several places or have a near line are repeats.
-    known = (distinct.select("hash", "first", (F.col("first") != F.col("_last")).alias("_again")).join(near, "hash", "left")
-             .where("_again OR earlier IS NOT NULL").select("hash", F.coalesce("earlier", "first").alias("kept")))
-    return lines.drop("halves").join(known, "hash").where(_place() > F.col("kept")).drop("hash")
+    known = (distinct.select("hash", "check", "first", (F.col("first") != F.col("_last")).alias("_again")).join(near, "first", "left")
+             .where("_again OR earlier IS NOT NULL").select("hash", "check", F.coalesce("earlier", "first").alias("kept")))
+    return lines.drop("halves").join(known, ["hash", "check"]).where(_place() > F.col("kept")).drop("hash", "check")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
@@ -219,13 +228,14 @@ def clean_documents(docs: DataFrame) -> DataFrame:
                             F.sort_array(F.collect_set(F.when(~F.col("short"), F.col("kept.doc_id")))).alias("kept_in"),
                             (F.size(F.collect_set("line")) == F.max("in_text")).alias("nothing_new"))
                        .where(F.size("removed_lines") > 0))
-    gone = broadcast_if_small(gone)
+    gone = broadcast_if_small(gone, items=F.size("removed_lines") + F.size("kept_in"))
+    added = ["removed_lines", "kept_in", "nothing_new"]
     left = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
     text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_version"))
     return (whole_rows(docs).join(gone, same, "left")
-            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
-                    "removed_lines", "kept_in", "nothing_new"))
+            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added],
+                    *added))
 
 
 def clean_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

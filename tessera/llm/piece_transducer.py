@@ -23,11 +23,12 @@ to the tasks; they are never trained here.
 Defined cases: a null text gives null ids; an empty text gives none; repeated
 rows give equal ids; decoding gives back the text, except that the mark U+2581
 itself comes back as a space; an empty table gives an empty result; further
-columns are left as they are.
+columns are left as they are, but a column ``piece_ids`` is replaced.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections import Counter
@@ -48,8 +49,10 @@ from tessera.sources.tables import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Word paths and pair weights that a Python worker keeps.
-KEPT_PATHS, KEPT_PAIRS = 200_000, 500_000
+#: Paths of usual words and pair weights that a task keeps, about 20 MB in all.
+KEPT_PATHS, KEPT_PAIRS = 60_000, 60_000
+#: Characters that some vocabularies rewrite before they look for pieces.
+REWRITTEN = "ﬁ Ａ①  é ｶﾞ "
 SPELLING_SCORE = -1e6
 
 
@@ -69,6 +72,8 @@ class Vocabulary:
         path = path or os.environ["TOKENIZER_DIR"]
         path = os.path.join(path, MODEL_FILE) if os.path.isdir(path) else path
         model = sentencepiece.SentencePieceProcessor(model_file=path)
+        if model.normalize(REWRITTEN) != MARK + REWRITTEN.replace(" ", MARK):
+            raise ValueError(f"{path} rewrites characters or spaces, which the compiled normaliser does not")
         ids = range(model.get_piece_size())
         usual = [i for i in ids if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
         scores = [model.get_score(i) for i in usual]
@@ -193,8 +198,9 @@ class Transducer:
         ids = [list(map(self.paths.get, words)) for words in split]
         new = list({w for words, known in zip(split, ids) if None in known for w, i in zip(words, known) if i is None})
         fresh = dict(zip(new, self.batch.packed(new) if self.batch else map(self.packed, new)))
-        if len(self.paths) < KEPT_PATHS:
-            self.paths.update(fresh)
+        if len(self.paths) + len(fresh) > KEPT_PATHS:
+            self.paths = {}
+        self.paths.update((w, fresh[w]) for w in new[:KEPT_PATHS] if len(w) <= _WordBatch.LENGTH)
         return [None if t is None else b"".join([fresh[w] if i is None else i for w, i in zip(words, known)] if None in known else known)
                 for t, words, known in zip(texts, split, ids)]
 
@@ -285,26 +291,20 @@ class _WordBatch:
         return out
 
 
-_compiled: dict[str, Transducer] = {}
-
-
-def compiled(vocabulary: Vocabulary) -> Transducer:
-    """The worker's transducer of a vocabulary; it outlives a task."""
-    if vocabulary.name not in _compiled or not vocabulary.name:
-        _compiled[vocabulary.name] = Transducer(vocabulary)
-    return _compiled[vocabulary.name]
-
-
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """array<int> of piece ids."""
+    """array<int> of piece ids.  A task compiles its own transducer, which takes
+    a fraction of a second, and frees it with all it has kept when it ends."""
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        machine = compiled(vocabulary)
-        free_unused()
-        ids = machine.encode(texts.to_pylist())
-        ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids], pa.bool_()))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        machine = Transducer(vocabulary)
+        for texts in batches:
+            ids = machine.encode(texts.to_pylist())
+            ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), np.int32))
+            yield pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids], pa.bool_()))
+            free_unused()
+        del machine
+        gc.collect()
 
     # Else Spark would encode anew for each use of the ids.
     return encode_texts.asNondeterministic()(text)

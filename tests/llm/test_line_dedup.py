@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tessera.llm.line_dedup import MIN_CHARS, MIN_NEAR_WORDS, MIN_WORDS, clean_documents, words_apart
+from tessera.llm.line_dedup import MIN_CHARS, MIN_WORDS, clean_documents, words_apart
 from tests.llm.rows import documents, prose
 
 
@@ -22,7 +22,7 @@ def expected_removals(texts):
             words = line.encode().split()
             if len(words) < MIN_WORDS and len("".join(line.split())) < MIN_CHARS:
                 continue
-            if any(words == s or min(len(words), len(s)) >= MIN_NEAR_WORDS and word_distance(words, s) <= 1 for s in seen):
+            if any(words == s or min(len(words), len(s)) >= MIN_WORDS and word_distance(words, s) <= 1 for s in seen):
                 out.setdefault(i, []).append(n)
             seen.append(words)
     return out
@@ -30,11 +30,11 @@ def expected_removals(texts):
 
 @pytest.fixture(scope="module")
 def texts():
-    rng, lines, out = random.Random(5), [prose(i, 8 + i % 9) for i in range(25)], []
+    rng, lines, out = random.Random(5), [prose(i, 5 + i % 12) for i in range(25)], []
     for _ in range(70):
         text = []
         for line in rng.choices(lines, k=rng.randint(1, 4)):
-            words, at = line.split(), rng.randrange(8)
+            words, at = line.split(), rng.randrange(5)
             edit = rng.choice(["none", "replace", "insert", "delete", "twice"])
             if edit in ("replace", "twice"):
                 words[at] = prose(rng.random(), 1)
@@ -65,6 +65,20 @@ def test_long_lines_of_few_words_are_compared(spark):
     assert got == {0: None, 1: [1, 2, 3]} and expected_removals(texts) == {1: [1, 2, 3]}
 
 
+def test_lines_that_collide_in_a_running_hash_both_stay(spark):
+    """Sums of powers modulo 2**64 can't tell this sequence of two words from its opposite."""
+    parity = [bin(i).count("1") % 2 for i in range(1024)]
+    texts = [" ".join("ab"[p ^ flip] for p in parity) for flip in (0, 1)]
+    got = clean_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == texts
+
+
+def test_own_columns_replace_clashing_ones(spark):
+    docs = documents(spark, [prose(1, 12), prose(1, 12)]).selectExpr("*", "1 AS removed_lines", "2 AS kept_in", "3 AS nothing_new")
+    got = {r.doc_id: r.removed_lines for r in clean_documents(docs).select("doc_id", "removed_lines").collect()}
+    assert got == {0: None, 1: [0]}
+
+
 def test_repeated_rows_count_as_one(spark):
     row = (1, prose(1, 12), "a")
     got = clean_documents(documents(spark, [row, row, (2, prose(1, 12), "a"), (None, prose(2, 12), "a")])).collect()
