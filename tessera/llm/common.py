@@ -9,6 +9,8 @@ from tessera.session import checkpoint_root
 
 #: White space that separates words: space and the control characters tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
+#: Values in the lists of a broadcast table, 16 MB of them at most.
+MAX_ITEMS = 2_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -22,11 +24,11 @@ def materialise(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, items: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count shows it has at most
     ``max_rows`` narrow rows; beyond that the join is left to shuffle.  For rows
-    with lists, ``items`` is the number of values in them, which count like rows."""
+    with lists, ``items`` is the number of values in them, and ``MAX_ITEMS`` bounds these."""
     if items is None:
         return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
     rows, listed = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(items), F.lit(0))).first()
-    return F.broadcast(df) if rows + listed <= max_rows else df
+    return F.broadcast(df) if rows <= max_rows and listed <= MAX_ITEMS else df
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

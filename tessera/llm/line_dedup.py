@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.byte_text import SequenceHash, Tokens, mixed, slices, tokens
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
+from tessera.llm.hash_filter import HashFilter
 from tessera.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -79,6 +80,12 @@ def _digests(data: np.ndarray, words: Tokens, begin: np.ndarray, end: np.ndarray
     return [pa.array(half) for half in np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()]
 
 
+def _spots(batch: pa.RecordBatch, row: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """A hash of each line's place, by which a task knows lines again."""
+    doc_id, version = (batch.column(c).fill_null(0).to_numpy().view(np.uint64)[row] for c in ("doc_id", "version"))
+    return mixed(mixed(doc_id + _LEFT) + version + (number.astype(np.uint64) << np.uint64(20)))
+
+
 def _signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
@@ -115,17 +122,16 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_text = np.bincount(row)[row]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(number),
-                 *_digests(data, limits, begin, end), pa.compute.if_else(near, lists, None),
+                 _signed(_spots(batch, row, number)), *_digests(data, limits, begin, end), pa.compute.if_else(near, lists, None),
                  pa.array(_short(data, limits, begin, end)), pa.array(in_text.astype(np.int32))],
-                ["doc_id", "version", "line", "hash", "check", "halves", "short", "in_text"])
+                ["doc_id", "version", "line", "spot", "hash", "check", "halves", "short", "in_text"])
 
 
-def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chosen line as itself (gone = -1) and without each of its words."""
+def _emit_variants(batches: Iterator[pa.RecordBatch], hopeful: HashFilter) -> Iterator[pa.RecordBatch]:
+    """Each hopeful line as itself (gone = -1) and without each of its words."""
     for batch in batches:
-        wanted = batch.column("chosen").to_pylist()
         for row, number, words, begin, end, data, limits in _word_lines(batch.column("text")):
-            chosen = np.fromiter((n in wanted[r] for r, n in zip(row.tolist(), number.tolist())), bool, len(row))
+            chosen = (end - begin >= MIN_WORDS) & hopeful.holds(_spots(batch, row, number))
             begin, end, row, number = begin[chosen], end[chosen], row[chosen], number[chosen]
             n = end - begin
             of_line = np.repeat(np.arange(len(n)), n + 1)
@@ -165,25 +171,17 @@ def _place() -> Column:
     return F.struct("doc_id", "version", "line")
 
 
-def _same_document(other: DataFrame, df: DataFrame) -> Column:
-    return df["doc_id"].eqNullSafe(other["_id"]) & df["version"].eqNullSafe(other["_version"])
-
-
 def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(place, earlier): first places of distinct lines with the place of an
-    earlier line one word away.  ``distinct`` has each line's hash, first place
-    and halves.  Only the hash goes with the halves, as there are four to a line."""
-    halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("half"))
+    """(place, earlier): places of lines with that of an earlier line one word
+    away.  ``distinct`` has the halves of each different line and the spot, a
+    hash of the place, where it stands first."""
+    halves = distinct.where("halves IS NOT NULL").select(F.col("first.spot").alias("hash"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).where("_a != _b").select("half")
-    hopeful = broadcast_if_small(materialise(halves.join(shared, "half", "left_semi").select("hash").distinct()))
-    chosen = materialise(distinct.select("hash", "first").join(hopeful, "hash", "left_semi")
-                         .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
-                         .agg(F.collect_set("first.line").alias("chosen")))
-    by_document = broadcast_if_small(chosen, items=F.size("chosen"))
-    variants = materialise(
-        docs.join(by_document, _same_document(by_document, docs)).select("doc_id", "version", "text", "chosen")
-        .mapInArrow(_emit_variants, f"{_LINE}, key long, gone int, words string")
-        .select(_place().alias("place"), "key", "gone", "words"))
+    hopeful = HashFilter.empty().plus(halves.join(shared, "half", "left_semi"))
+    # Lines are looked up where their texts lie; joining them would shuffle the texts.
+    variants = docs.select("doc_id", "version", "text").mapInArrow(
+        lambda batches: _emit_variants(batches, hopeful), f"{_LINE}, key long, gone int, words string")
+    variants = materialise(variants.select(_place().alias("place"), "key", "gone", "words"))
 
     lines = variants.where("gone < 0").select("place", "key", "words")
     cut = variants.where("gone >= 0").select("place", "key", "gone")
@@ -205,14 +203,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id, version, text."""
     limit_arrow_batches(docs.sparkSession)
     lines = materialise(docs.where("text IS NOT NULL").mapInArrow(
-        _read_lines, f"{_LINE}, hash long, check long, halves array<long>, short boolean, in_text int"))
-    distinct = materialise(lines.groupBy("hash", "check").agg(F.min(_place()).alias("first"), F.max(_place()).alias("_last"),
-                                                              F.first("halves").alias("halves")))
-    near = near_lines(docs, distinct).withColumnRenamed("place", "first")
+        _read_lines, f"{_LINE}, spot long, hash long, check long, halves array<long>, short boolean, in_text int"))
+    distinct = materialise(lines.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "version", "line", "spot")).alias("first"),
+                                                              F.max(_place()).alias("_last"), F.first("halves").alias("halves")))
+    near = near_lines(docs, distinct)
     # Only lines that occur in several places or have a near line are repeats.
-    known = (distinct.select("hash", "check", "first", (F.col("first") != F.col("_last")).alias("_again")).join(near, "first", "left")
-             .where("_again OR earlier IS NOT NULL").select("hash", "check", F.coalesce("earlier", "first").alias("kept")))
-    return lines.drop("halves").join(known, ["hash", "check"]).where(_place() > F.col("kept")).drop("hash", "check")
+    first = F.struct("first.doc_id", "first.version", "first.line")
+    known = (distinct.select("hash", "check", first.alias("place"), (first != F.col("_last")).alias("_again")).join(near, "place", "left")
+             .where("_again OR earlier IS NOT NULL").select("hash", "check", F.coalesce("earlier", "place").alias("kept")))
+    return lines.drop("halves", "spot").join(known, ["hash", "check"]).where(_place() > F.col("kept")).drop("hash", "check")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

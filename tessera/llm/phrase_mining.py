@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.byte_text import LOWER, mixed, running, slices, tokens
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise
+from tessera.llm.hash_filter import HashFilter
 from tessera.sources.tables import read_table
 
 MIN_COUNT, MAX_WORDS, BEST = 100, 5, 2000
@@ -47,7 +48,6 @@ MIN_COUNT, MAX_WORDS, BEST = 100, 5, 2000
 COVERED_PERCENT = 100
 #: The sample's share of all runs of so many words, and how far its threshold lies below its share of MIN_COUNT.
 SAMPLE_SHARE, SAMPLE_WORDS, LOWERED = 0.05, 64, 0.6
-FILTER_BITS = 2**26
 SLICE_BYTES = 1 << 21
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -58,40 +58,6 @@ _SAMPLE_SEED, _MULTIPLIER = np.uint64(0x5DEECE66D), np.uint64(0x9E3779B97F4A7C15
 # ---------------------------------------------------------------------------
 # Phrases of a slice of texts.
 
-class PhraseFilter:
-    """A set of phrases by the low bits of their hashes; it may hold more than
-    was added, never less."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def __reduce__(self) -> tuple:
-        """Mostly zeros, so it travels compressed."""
-        return _unpacked, (zlib.compress(self.bits, 1),)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(FILTER_BITS - 1)
-        return self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-    def plus(self, hashes: DataFrame) -> PhraseFilter:
-        """With the column ``hash`` added.  At most FILTER_BITS / 8 bytes are
-        collected, however many phrases there are."""
-        byte = F.shiftright(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)), 3).cast("int").alias("byte")
-        bit = F.expr("shiftleft(1, cast(hash & 7 AS int))")
-        found = hashes.groupBy(byte).agg(F.bit_or(bit).alias("bits")).toArrow()
-        bits = self.bits.copy()
-        bits[found["byte"].to_numpy()] |= found["bits"].to_numpy().astype(np.uint8)
-        return PhraseFilter(bits)
-
-    @classmethod
-    def empty(cls) -> PhraseFilter:
-        return cls(np.zeros(FILTER_BITS // 8, np.uint8))
-
-
-def _unpacked(bits: bytes) -> PhraseFilter:
-    return PhraseFilter(np.frombuffer(zlib.decompress(bits), np.uint8))
-
-
 class WordRun:
     """The words of a slice of texts, lower-cased, with the text piece and
     language of each."""
@@ -130,7 +96,7 @@ class WordRun:
             next_ = self.longer(place, words)
             place, hashes = place[next_], _joined(hashes, next_)
 
-    def border(self, proposed: PhraseFilter, longest: int) -> Iterator[np.ndarray]:
+    def border(self, proposed: HashFilter, longest: int) -> Iterator[np.ndarray]:
         """Hashes of the phrases that are not proposed although both of their
         shorter phrases are."""
         place, hashes = np.arange(len(self.hash)), self.hash
@@ -141,7 +107,7 @@ class WordRun:
             next_ = self.longer(place, words)
             place, hashes = place[next_], _joined(hashes, next_)
 
-    def counted(self, proposed: PhraseFilter, hopeful: PhraseFilter, longest: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    def counted(self, proposed: HashFilter, hopeful: HashFilter, longest: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
         """For each number of words: languages, texts and counts of the distinct
         phrases that may be frequent.  These are the hopeful ones and those
         beyond the border of ``proposed``, if all of their shorter phrases may be."""
@@ -238,7 +204,7 @@ def proposed_phrases(texts: DataFrame, min_count: int, share: float, lowered: fl
     return frequent_hashes(texts.mapInArrow(sample, _BLOCKS), enough)
 
 
-def failed_phrases(texts: DataFrame, proposed: PhraseFilter, min_count: int, longest: int) -> DataFrame:
+def failed_phrases(texts: DataFrame, proposed: HashFilter, min_count: int, longest: int) -> DataFrame:
     """(hash): phrases of the negative border that may be frequent."""
     parts = _parts(texts.sparkSession)
 
@@ -250,7 +216,7 @@ def failed_phrases(texts: DataFrame, proposed: PhraseFilter, min_count: int, lon
     return frequent_hashes(texts.mapInArrow(border, _BLOCKS), min_count)
 
 
-def counted_phrases(texts: DataFrame, proposed: PhraseFilter, hopeful: PhraseFilter, longest: int) -> DataFrame:
+def counted_phrases(texts: DataFrame, proposed: HashFilter, hopeful: HashFilter, longest: int) -> DataFrame:
     """(lang, phrase, words, n): exact counts of all phrases that may be
     frequent; the phrase of no words has the number of all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +238,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("lang", F.lit("und")).alias("lang"))
-    proposed = PhraseFilter.empty().plus(proposed_phrases(texts, min_count, share, lowered, longest))
+    proposed = HashFilter.empty().plus(proposed_phrases(texts, min_count, share, lowered, longest))
     hopeful = proposed.plus(failed_phrases(texts, proposed, min_count, longest))
     return materialise(counted_phrases(texts, proposed, hopeful, longest).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 

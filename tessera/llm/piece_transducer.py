@@ -49,8 +49,8 @@ from tessera.sources.tables import read_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Paths of usual words and pair weights that a task keeps, about 20 MB in all.
-KEPT_PATHS, KEPT_PAIRS = 60_000, 60_000
+#: Paths of usual words and pair weights that a task keeps, about 70 MB in all.
+KEPT_PATHS, KEPT_PAIRS = 200_000, 200_000
 #: Characters that some vocabularies rewrite before they look for pieces.
 REWRITTEN = "ﬁ Ａ①  é ｶﾞ "
 SPELLING_SCORE = -1e6

@@ -73,6 +73,13 @@ def test_lines_that_collide_in_a_running_hash_both_stay(spark):
     assert [r.text for r in got] == texts
 
 
+def test_one_line_in_most_documents(spark):
+    """Copies of a line must not meet each other, only its first place."""
+    common, near = prose(1, 9), prose(1, 8)
+    got = clean_documents(documents(spark, [f"{common}\n{prose(i, 7)}" for i in range(2, 1500)] + [near])).where("removed_lines IS NOT NULL")
+    assert got.count() == 1498
+
+
 def test_own_columns_replace_clashing_ones(spark):
     docs = documents(spark, [prose(1, 12), prose(1, 12)]).selectExpr("*", "1 AS removed_lines", "2 AS kept_in", "3 AS nothing_new")
     got = {r.doc_id: r.removed_lines for r in clean_documents(docs).select("doc_id", "removed_lines").collect()}
