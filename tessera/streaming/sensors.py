@@ -5,6 +5,8 @@ Blocks of 500 readings and sessions (which close on a 5-second gap or at 1000
 readings) are cut from distributed row positions, so a device or user with many
 readings is spread over many tasks.  The current activity is found with
 aggregates over a whole table, and with ``applyInPandasWithState`` on a stream.
+As streams, blocks and sessions keep what is unfinished in state; a session is
+emitted when it times out.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators.ranking import positions_within_groups, running_sums_within_groups
 from tessera.sources.tables import read_table
+from tessera.streaming.ordered import OrderedFold, fold_in_order
+from tessera.streaming.runner import run_to_parquet, table_stream
 
 
 def reading_time(c: str = "creation_time"):
@@ -110,6 +114,37 @@ def count_blocks(readings: DataFrame, n: int = 500) -> DataFrame:
         "avg_x")
 
 
+BLOCK_SCHEMA = "device string, block bigint, first_time timestamp, last_time timestamp, avg_x double"
+
+
+def _times(micros: list[int]) -> pd.Series:
+    return pd.to_datetime(pd.Series(micros, dtype="int64"), unit="us")
+
+
+def block_stream(readings: DataFrame, n: int = 500, delay: str = "10 minutes") -> DataFrame:
+    """``count_blocks`` over a stream: a device's unfinished block, its count
+    and sum, is carried from one micro-batch to the next."""
+    def step(key, rows, carried):
+        c = carried or {"block": 0, "rows": 0, "sum": 0.0, "first": 0}
+        time, x, done, at = rows["micros"].to_numpy(), rows["x"].to_numpy(), [], 0
+        while at < len(x):
+            if not c["rows"]:
+                c["first"] = int(time[at])
+            end = min(len(x), at + n - c["rows"])
+            c["rows"], c["sum"] = c["rows"] + end - at, c["sum"] + float(x[at:end].sum())
+            if c["rows"] == n:
+                done.append((c["block"], c["first"], int(time[end - 1]), c["sum"] / n))
+                c = {"block": c["block"] + 1, "rows": 0, "sum": 0.0, "first": 0}
+            at = end
+        block, first, last, mean = map(list, zip(*done)) if done else ([], [], [], [])
+        return pd.DataFrame({"device": [key[0]] * len(done), "block": block, "first_time": _times(first), "last_time": _times(last),
+                             "avg_x": mean}), c
+
+    r = readings.where("creation_time IS NOT NULL AND x IS NOT NULL").select("device", "creation_time", "reading_index", "x",
+                                                                            reading_time().alias("time"))
+    return fold_in_order(r, ["device"], "time", ["creation_time", "reading_index"], delay, OrderedFold(BLOCK_SCHEMA, step))
+
+
 # ---------------------------------------------------------------------------
 # Sessions.
 
@@ -134,6 +169,55 @@ def sessions(readings: DataFrame, gap_s: float = 5.0, cap: int = 1000) -> DataFr
             .drop("_stretch", "_part"))
 
 
+SESSION_SCHEMA = ("user_id string, session_start timestamp, session_end timestamp, readings bigint, activities array<string>, "
+                  "avg_x double")
+
+
+def session_stream(readings: DataFrame, gap_s: float = 5.0, cap: int = 1000, delay: str = "10 minutes") -> DataFrame:
+    """``sessions`` over a stream.  A session is emitted when it is full, when a
+    later reading opens the next, or when the watermark shows that none can
+    join it any more."""
+    gap = int(gap_s * 1_000_000)
+
+    def table(key, done):
+        return pd.DataFrame({
+            "user_id": [key[0]] * len(done), "session_start": _times([c["start"] for c in done]), "session_end": _times([c["end"] for c in done]),
+            "readings": [c["rows"] for c in done], "activities": [sorted(c["activities"]) for c in done],
+            "avg_x": [c["sum"] / c["known"] if c["known"] else None for c in done]}).astype({"avg_x": "float64"})
+
+    def step(key, rows, carried):
+        time, x, activity, done, at = rows["micros"].to_numpy(), rows["x"].to_numpy(), rows["gt"].to_numpy(), [], 0
+        # Where a gap comes before a reading, whatever session it is in.
+        cuts = [*(np.flatnonzero(np.diff(time) >= gap) + 1), len(time)]
+        for cut in cuts:
+            while at < cut:
+                if carried and (time[at] - carried["end"] >= gap or carried["rows"] >= cap):
+                    done.append(carried)
+                    carried = None
+                c = carried or {"start": int(time[at]), "rows": 0, "sum": 0.0, "known": 0, "activities": []}
+                end = min(cut, at + cap - c["rows"])
+                known = x[at:end][~np.isnan(x[at:end])]
+                seen = {a for a in activity[at:end] if a is not None and a == a}
+                carried = c | {"end": int(time[end - 1]), "rows": c["rows"] + int(end - at), "sum": c["sum"] + float(known.sum()),
+                               "known": c["known"] + len(known), "activities": list(seen.union(c["activities"]))}
+                at = end
+        return table(key, done), carried
+
+    r = readings.where("creation_time IS NOT NULL").select("user_id", "device", "reading_index", "gt", F.col("x").cast("double").alias("x"),
+                                                          reading_time().alias("time"))
+    return fold_in_order(r, ["user_id"], "time", ["device", "reading_index"], delay,
+                         OrderedFold(SESSION_SCHEMA, step, lambda c: c["end"] + gap, lambda key, c: table(key, [c])))
+
+
+def run_sensor_streams(spark: SparkSession, source_dir: str, out_dir: str, name: str | None = "sensor_readings", max_files: int | None = None,
+                       delay: str = "10 minutes") -> None:
+    """Block and session tables from the stream of readings; run again, they go
+    on where they stopped."""
+    for label, stream in (("blocks", block_stream), ("sessions", session_stream)):
+        readings = table_stream(spark, source_dir, name, max_files=max_files)
+        run_to_parquet(stream(readings, delay=delay), f"{out_dir}/{label}", f"{out_dir}/_checkpoints/{label}")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder.
 

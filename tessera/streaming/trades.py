@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.ranking import positions_within_groups
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
+from tessera.streaming.ordered import OrderedFold, fold_in_order
 from tessera.streaming.runner import fresh_run_dir, progress_table, run_for_each_batch, run_to_parquet, table_stream
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -56,11 +58,15 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def payload(value: Column) -> Column:
-    """The message as a JSON object, null if it is anything else: invalid
+def listed(value: Column) -> Column:
+    """The message's JSON value in a list, with whatever else it holds."""
+    return F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit("]")))
+
+
+def only_object(values: Column) -> Column:
+    """The object of a ``listed`` message, null if it is anything else: invalid
     bytes, other JSON values, or an object with text after it."""
-    listed = F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit("]")))
-    first, second = (F.try_variant_get(listed, path, "variant") for path in ("$[0]", "$[1]"))
+    first, second = (F.try_variant_get(values, path, "variant") for path in ("$[0]", "$[1]"))
     return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
 
 
@@ -77,28 +83,32 @@ def payload_fields(parsed: Column) -> list[Column]:
     return [payload_field(parsed, f.name, f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields]
 
 
+def parsed(messages: DataFrame, *kept: Column) -> DataFrame:
+    """The ``kept`` columns, the payload's fields as the struct ``p``, and
+    whether the message is no JSON object.  The fields pass through a generator,
+    below which no later filter is pushed: it would carry the parser with it and
+    parse every message again for each condition."""
+    values = messages.select(*kept, listed(F.col("value")).alias("_listed"))
+    names = [c for c in values.columns if c != "_listed"]
+    objects = values.select(*names, only_object(F.col("_listed")).alias("_object"))
+    fields = F.struct(F.col("_object").isNull().alias("malformed"), *payload_fields(F.col("_object")))
+    return objects.select(*names, F.explode(F.array(fields)).alias("p"))
+
+
 def bronze(messages: DataFrame) -> DataFrame:
     """Every message with its payload fields as columns; unreadable payloads
     give null fields.  Log coordinates and broker time are kept."""
-    p = messages.select(
-        message_text(F.col("key")).alias("kafka_key"), payload(F.col("value")).alias("p"),
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("timestamp").alias("kafka_timestamp"))
-    return p.select(
-        "kafka_key", *payload_fields(F.col("p")),
-        "kafka_partition", "kafka_offset", "kafka_timestamp",
-    ).withColumn("event_timestamp", iso_time("timestamp")).withColumn(
-        "ingestion_timestamp", F.current_timestamp()).select(*BRONZE_COLUMNS)
+    p = parsed(messages, message_text(F.col("key")).alias("kafka_key"), F.col("partition").alias("kafka_partition"),
+               F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_timestamp"))
+    return p.select("kafka_key", "p.*", "kafka_partition", "kafka_offset", "kafka_timestamp").withColumn(
+        "event_timestamp", iso_time("timestamp")).withColumn("ingestion_timestamp", F.current_timestamp()).select(*BRONZE_COLUMNS)
 
 
 def dead_letter(messages: DataFrame) -> DataFrame:
     """Messages that cannot become trades, with the first reason they fail."""
-    parsed = messages.select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        message_text(F.col("value")).alias("payload"), payload(F.col("value")).alias("_object"))
-    p = parsed.select("kafka_partition", "kafka_offset", "payload", F.col("_object").isNull().alias("_malformed"),
-                      F.struct(*payload_fields(F.col("_object"))).alias("p"))
-    reason = F.when(F.col("_malformed"), "malformed")
+    p = parsed(messages, F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+               message_text(F.col("value")).alias("payload"))
+    reason = F.when(F.col("p.malformed"), "malformed")
     for f in ["trade_id", "symbol", "price", "volume", "timestamp"]:
         reason = reason.when(F.col(f"p.{f}").isNull(), f"missing_{f}")
     reason = reason.when(iso_time("p.timestamp").isNull(), "bad_timestamp")
@@ -270,6 +280,25 @@ def price_alerts(silver_rows: DataFrame, threshold: float = 0.05) -> DataFrame:
     return out.withColumn("change_percent", F.round("change_percent", 2))
 
 
+def price_alert_stream(messages: DataFrame, threshold: float = 0.05, delay: str = "1 day") -> DataFrame:
+    """``price_alerts`` over a message stream: the anchor price of each symbol
+    is kept in state.  Replays of a trade are dropped as in the silver table."""
+    def step(key, rows, carried):
+        rows = rows.drop_duplicates(["micros", "trade_id"], ignore_index=True)
+        hits, before, anchor = _anchor_fold(rows["price"].to_numpy(), carried and carried["anchor"], threshold)
+        found, before = rows.iloc[hits], np.array(before, dtype="float64")
+        price = found["price"].to_numpy(dtype="float64")
+        return pd.DataFrame({
+            "symbol": [key[0]] * len(hits), "trade_id": found["trade_id"].to_numpy(), "event_timestamp": pd.to_datetime(found["micros"].to_numpy(), unit="us"),
+            "previous_price": before, "current_price": price, "change_percent": np.abs(price - before) / before * 100,
+            "alert_type": "price_change"}), {"anchor": anchor}
+
+    trades = validated(bronze(messages)).select("symbol", "trade_id", "event_timestamp", "price", "kafka_partition", "kafka_offset")
+    alerts = fold_in_order(trades, ["symbol"], "event_timestamp", ["trade_id", "kafka_partition", "kafka_offset"], delay,
+                           OrderedFold(PRICE_ALERT_SCHEMA, step))
+    return alerts.withColumn("change_percent", F.round("change_percent", 2))
+
+
 def threshold_alerts(stats: DataFrame, ratio: float = 2.0, level: float = 200.0) -> DataFrame:
     # volume / (sum / n) >= ratio, compared in exact integers.
     spike = stats.where((F.col("_sum_volume") > 0)
@@ -358,7 +387,7 @@ def route_comparison(silver_rows: DataFrame, shards: int = 3) -> DataFrame:
 
 def message_stats(messages: DataFrame) -> DataFrame:
     ev = iso_time("_ts")
-    m = messages.withColumn("_ts", payload_field(payload(F.col("value")), "timestamp", T.StringType()))
+    m = messages.withColumn("_ts", payload_field(only_object(listed(F.col("value"))), "timestamp", T.StringType()))
     latency = (F.unix_micros("timestamp") - F.unix_micros(ev)) / 1000.0
     agg = m.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys"),
@@ -429,7 +458,8 @@ def trade_vwap_bars_job(spark, data_dir):
 
 
 def trade_route_comparison_job(spark, data_dir):
-    return route_comparison(_silver(spark, data_dir, ("kafka_timestamp",)))
+    checkpoint_root(spark)
+    return route_comparison(_silver(spark, data_dir, ("kafka_timestamp",)).checkpoint())
 
 
 def message_stats_job(spark, data_dir):

@@ -155,3 +155,8 @@ def test_streamed_silver_and_gold_equal_the_batch_result(spark, tiny):
     rounded = lambda df: df.select([F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
     gold, whole = rounded(tr.read_gold(spark, out)), rounded(tr.gold_windows(silver))
     assert gold.count() == whole.count() and gold.select(*whole.columns).exceptAll(whole).isEmpty()
+
+
+def test_silver_parses_each_message_once(spark, tiny):
+    plan = tr.trade_silver_stream_job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
