@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (days_between, md5_hex, money, normalized_text,
                                        utc_instant)
+from tessera.session import scratch_path
+from tessera.sources.files import read_json, write_json
 from tessera.sources.tables import read_table
 
 # Order statuses in their clean form, in report column order.
@@ -345,9 +347,31 @@ def customer_all_completed(orders: DataFrame) -> DataFrame:
         F.some(done).alias("any_completed"))
 
 
+def customer_documents(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every customer with the list of all their orders, oldest first.  Ids
+    found only in orders have no name.  A document holds its customer's whole
+    list, so the largest customer must fit a task."""
+    fields = ["order_id", "product_id", "quantity", "total_amount", "order_date", "status"]
+    first = ["order_date", "order_id"]  # the order of the list
+    listed = orders.groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.sort_array(F.collect_list(F.struct(*first, *[f for f in fields if f not in first]))).alias("_orders"))
+    none = F.array().cast("array<struct<order_id:string,product_id:string,quantity:int,total_amount:decimal(14,2),order_date:timestamp,status:string>>")
+    nested = F.transform("_orders", lambda o: F.struct(*[o[f].alias(f) for f in fields]))
+    return customers.select("customer_id", "name", "email", "country").join(listed, "customer_id", "full").select(
+        "customer_id", "name", "email", "country", F.coalesce(nested, none).alias("orders"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder.
 
+def customer_documents_job(spark, data_dir):
+    """Writes one JSON document per customer and returns what was written."""
+    documents = customer_documents(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"))
+    path = scratch_path(spark, "customer-documents")
+    write_json(documents, path)
+    return read_json(spark, path, documents.schema)
+
+
 def customer_orders_job(spark, data_dir):
     return customer_orders(*_tables(spark, data_dir, "shop_customers", "shop_orders"))
 

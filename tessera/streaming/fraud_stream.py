@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.delimited import encode_row, parse_row
 from tessera.plans.fraud import TRANSACTION_SCHEMA, step_time
 from tessera.sources.tables import read_table
-from tessera.streaming.runner import fresh_run_dir, run_for_each_batch, table_stream
+from tessera.streaming.runner import fresh_run_dir, run_for_each_batch, run_to_parquet, table_stream
 
 
 def alerts(tx: DataFrame) -> DataFrame:
@@ -37,6 +38,24 @@ def land_and_alert(spark: SparkSession, source_dir: str, out_dir: str, name: str
     return q
 
 
+def to_messages(tx: DataFrame) -> DataFrame:
+    """One message per transaction as a log takes them: the sending account as
+    key, all fields as delimited text."""
+    return tx.select(F.col("nameOrig").cast("binary").alias("key"), encode_row(TRANSACTION_SCHEMA).cast("binary").alias("value"))
+
+
+def from_messages(messages: DataFrame) -> DataFrame:
+    """Typed transactions of delimited messages, one row for each."""
+    return messages.select(*parse_row(F.col("value").cast("string"), TRANSACTION_SCHEMA))
+
+
+def run_message_stream(spark: SparkSession, messages: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Parse the messages of a folder as a stream and return the table so far;
+    run again, it goes on where it stopped."""
+    run_to_parquet(from_messages(table_stream(spark, messages, max_files=max_files)), f"{out_dir}/transactions", f"{out_dir}/_checkpoint")
+    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{out_dir}/transactions")
+
+
 def window_stats(tx: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
     """Totals of every sliding window and type.  Files may hold any mix of
     hours, so no row is ever too late; the state is one row for each window and
@@ -72,6 +91,13 @@ def fraud_alert_stream_job(spark, data_dir):
         *[f.name for f in TRANSACTION_SCHEMA.fields])
 
 
+def transaction_messages_job(spark, data_dir):
+    """Sends all transactions as messages and parses them back as a stream."""
+    run = fresh_run_dir(spark, "transaction-messages")
+    to_messages(read_table(spark, data_dir, "transactions")).write.parquet(f"{run}/messages")
+    return run_message_stream(spark, f"{run}/messages", run)
+
+
 def fraud_window_stats_job(spark, data_dir):
     return window_stats(read_table(spark, data_dir, "transactions"))
 
