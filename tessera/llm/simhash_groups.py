@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.byte_text import free_unused
 from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
-from tessera.llm.components import connected_components
+from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 4
