@@ -43,6 +43,12 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def array_mean(c: str | Column) -> Column:
+    """The mean of an array's non-null values; null without any."""
+    values = F.filter(col_of(c), lambda x: x.isNotNull())
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values))
+
+
 def money(c: str | Column) -> Column:
     """A money sum in the exact decimal type of a sum of decimal(14,2)."""
     return col_of(c).cast("decimal(24,2)")

@@ -150,3 +150,29 @@ def test_rate_regression_laws(spark, tiny):
     assert set(rows) == {"train", "test"}
     for r in rows.values():
         assert r["rmse"] ** 2 == pytest.approx(r["mse"]) and r["r2"] <= 1 and r["mae"] <= r["rmse"] and r["rows"] > 0
+
+
+def test_cutoffs_match_a_count_at_each(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(12) / 12, int(rng.random() < 0.3), float(rng.randrange(1, 9) * 500)) for i in range(300)]
+    scored = spark.createDataFrame(rows, "id long, probability double, is_default int, loan_amnt double")
+    got = {r["cutoff"]: r for r in models.approval_cutoffs(scored).collect()}
+    bad, good = ([r for r in rows if r[2] == y] for y in (1, 0))
+    nets, best = {}, []
+    for cutoff in {r[1] for r in rows}:
+        r = got.pop(cutoff)
+        nets[cutoff] = 0.2 * sum(x[3] for x in good if x[1] <= cutoff) - sum(x[3] for x in bad if x[1] <= cutoff)
+        assert r["approved"] == sum(x[1] <= cutoff for x in rows)
+        assert r["caught_rate"] == pytest.approx(sum(x[1] > cutoff for x in bad) / len(bad))
+        assert r["lost_rate"] == pytest.approx(sum(x[1] > cutoff for x in good) / len(good))
+        assert r["net"] == pytest.approx(nets[cutoff])
+        if r["best"]:
+            best.append(cutoff)
+    assert not got and best == [max(nets, key=lambda c: (nets[c], -c))]
+
+
+def test_cutoffs_without_defaults_or_loans(spark):
+    schema = "id long, probability double, is_default int, loan_amnt double"
+    (only,) = models.approval_cutoffs(spark.createDataFrame([(1, 0.5, 0, None)], schema)).collect()
+    assert tuple(only) == (0.5, 1, None, 0.0, 0.0, True)
+    assert models.approval_cutoffs(spark.createDataFrame([], schema)).count() == 0

@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 EXACT = [
     (wo.workout_series_stats_job, wo.WORKOUT_SERIES_STATS_SQL),
     (wo.workout_series_features_job, wo.WORKOUT_SERIES_FEATURES_SQL),
+    (wo.workout_summary_job, wo.WORKOUT_SUMMARY_SQL),
     (fs.fraud_alert_stream_job, fs.FRAUD_ALERT_STREAM_SQL),
     (fs.fraud_window_stats_job, fs.FRAUD_WINDOW_STATS_SQL),
 ]
