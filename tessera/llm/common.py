@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, scratch_path
 
 #: White space that separates words: space and the control characters tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -21,6 +21,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialise``, for large tables: written by column and compressed,
+    which takes a fraction of the disk, and later passes read only their columns."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, items: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count shows it has at most
     ``max_rows`` narrow rows; beyond that the join is left to shuffle.  For rows

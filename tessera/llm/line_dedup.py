@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.byte_text import SequenceHash, Tokens, mixed, slices, tokens
-from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, whole_rows
+from tessera.llm.common import broadcast_if_small, limit_arrow_batches, materialise, stored, whole_rows
 from tessera.llm.hash_filter import HashFilter
 from tessera.sources.tables import read_table
 
@@ -181,7 +181,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     # Lines are looked up where their texts lie; joining them would shuffle the texts.
     variants = docs.select("doc_id", "version", "text").mapInArrow(
         lambda batches: _emit_variants(batches, hopeful), f"{_LINE}, key long, gone int, words string")
-    variants = materialise(variants.select(_place().alias("place"), "key", "gone", "words"))
+    variants = stored(variants.select(_place().alias("place"), "key", "gone", "words"), "line-variants")
 
     lines = variants.where("gone < 0").select("place", "key", "words")
     cut = variants.where("gone >= 0").select("place", "key", "gone")
@@ -202,14 +202,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     short to be removed, and the number of lines with words in its text.
     ``docs`` has doc_id, version, text."""
     limit_arrow_batches(docs.sparkSession)
-    lines = materialise(docs.where("text IS NOT NULL").mapInArrow(
-        _read_lines, f"{_LINE}, spot long, hash long, check long, halves array<long>, short boolean, in_text int"))
-    distinct = materialise(lines.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "version", "line", "spot")).alias("first"),
-                                                              F.max(_place()).alias("_last"), F.first("halves").alias("halves")))
+    lines = stored(docs.where("text IS NOT NULL").mapInArrow(
+        _read_lines, f"{_LINE}, spot long, hash long, check long, halves array<long>, short boolean, in_text int"), "lines")
+    first = F.struct("first.doc_id", "first.version", "first.line")
+    distinct = stored(lines.groupBy("hash", "check")
+                      .agg(F.min(F.struct("doc_id", "version", "line", "spot")).alias("first"), F.max(_place()).alias("_last"),
+                           F.first("halves").alias("halves"))
+                      .select("hash", "check", "first", "halves", (first != F.col("_last")).alias("_again")), "distinct-lines")
     near = near_lines(docs, distinct)
     # Only lines that occur in several places or have a near line are repeats.
-    first = F.struct("first.doc_id", "first.version", "first.line")
-    known = (distinct.select("hash", "check", first.alias("place"), (first != F.col("_last")).alias("_again")).join(near, "place", "left")
+    known = (distinct.select("hash", "check", first.alias("place"), "_again").join(near, "place", "left")
              .where("_again OR earlier IS NOT NULL").select("hash", "check", F.coalesce("earlier", "place").alias("kept")))
     return lines.drop("halves", "spot").join(known, ["hash", "check"]).where(_place() > F.col("kept")).drop("hash", "check")
 
