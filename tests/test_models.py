@@ -176,3 +176,26 @@ def test_cutoffs_without_defaults_or_loans(spark):
     (only,) = models.approval_cutoffs(spark.createDataFrame([(1, 0.5, 0, None)], schema)).collect()
     assert tuple(only) == (0.5, 1, None, 0.0, 0.0, True)
     assert models.approval_cutoffs(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_calibration_bands_hold_equal_numbers_of_loans(spark):
+    rng = random.Random(4)
+    rows = [(i, split, rng.randrange(9) / 9, int(rng.random() < 0.3)) for split, n in (("train", 47), ("test", 7)) for i in range(n)]
+    got = models.default_calibration(spark.createDataFrame(rows, "id long, split string, probability double, is_default int"))
+    want = {}
+    for split in ("train", "test"):
+        ordered = sorted((r for r in rows if r[1] == split), key=lambda r: (r[2], r[0]))
+        for decile in range(1, 11):
+            size = len(ordered) // (11 - decile) + (len(ordered) % (11 - decile) > 0)
+            band, ordered = ordered[:size], ordered[size:]
+            if band:
+                bad = sum(r[3] for r in band)
+                want[split, decile] = (size, band[0][2], band[-1][2], pytest.approx(sum(r[2] for r in band) / size), bad, pytest.approx(bad / size))
+    assert {(r["split"], r["decile"]): tuple(r)[2:] for r in got.collect()} == want
+
+
+def test_calibration_covers_every_loan(spark, odd):
+    rows = models.loan_default_calibration_job(spark, odd).collect()
+    loans = spark.read.parquet(f"{odd}/loans.parquet")
+    assert sum(r["loans"] for r in rows) == loans.count()
+    assert sum(r["defaults"] for r in rows) == loans.where(models.is_default() == 1).count()
