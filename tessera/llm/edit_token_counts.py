@@ -42,8 +42,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT_CHARS = 512
 
-#: A space between two visible characters always starts a pre-token.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: A space between two visible characters always starts a pre-token, and so does a
+#: mark after a letter or digit, which also cuts text written without spaces.
+_CUT = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W_])(?=[^\w\s])")
 #: Network addresses and long hexadecimal secrets.
 SENSITIVE = re.compile(r"\b(?:\d{1,3}(?:\.\d{1,3}){3}|[0-9a-f]{32,})\b")
 PLACEHOLDER = "[removed]"
@@ -105,8 +106,8 @@ class SegmentTree:
 
     def edit(self, text: str, start: int, end: int, new: str, counter: Counter) -> tuple[str, int]:
         """Replace text[start:end]; returns the new text and the number of
-        characters encoded for it.  A cut rests on its space and the character
-        on either side, so it stands if these do."""
+        characters encoded for it.  A cut rests on the character before it and
+        the two after it at most, so it stands if these do."""
         first, begin = self.find(max(0, start - 2))
         last, stop = self.find(end)
         stop += int(self.chars[last])

@@ -34,6 +34,17 @@ def test_small_edits_encode_little(ranks):
     assert encoded < 2000
 
 
+def test_text_without_spaces_is_cut_at_its_marks(ranks):
+    rng, counter = random.Random(6), Counter(ranks)
+    text = "".join(rng.choice("的一是不了人我在有他这中大来上国个到说们") if rng.random() < 0.9 else rng.choice("，。、！？「」3７²_'sกิ") for _ in range(9000))
+    tree = SegmentTree.build(text, counter)
+    assert tree.tokens[1] == counter.count(text)
+    for _ in range(40):
+        start = rng.randrange(len(text) - 2)
+        text, encoded = tree.edit(text, start, start + rng.randrange(3), rng.choice(["", "国", "。", "'", "_", " "]), counter)
+        assert encoded < 2000 and tree.tokens[1] == counter.count(text)
+
+
 def test_stored_trees_take_edits(spark, ranks):
     docs = documents(spark, [prose(1, 500), None, ""]).withColumn("tree", build_trees(F.col("text"), ranks))
     edits = F.expr("array(named_struct('start', 3, 'end', 9, 'replacement', 'x y'), named_struct('start', 0, 'end', 0, 'replacement', 'so '))")
