@@ -31,9 +31,11 @@ from tessera.sources.tables import read_table
 
 TRAIN_ROWS = 12_000
 FOLDS, HELD_OUT_FOLD = 5, 0
-#: A term needs this many training documents, and a share of toxic ones this many
-#: standard deviations from the average; at most MAX_TERMS such terms count.
-MIN_DOCUMENTS, MIN_SURPRISE = 4, 3.0
+#: A term counts if it is in this many training documents and its share of toxic ones
+#: lies this many standard deviations from the average.  Terms in at least
+#: COMMON_SHARE of the documents count in any case, as they may matter only beside
+#: another.  MAX_TERMS bounds both together, telling terms first.
+MIN_DOCUMENTS, MIN_SURPRISE, COMMON_SHARE = 4, 3.0, 0.1
 MAX_TERMS = 20_000
 FACTORS = 4
 EPOCHS, BATCH, STEP, SHRINK = 25, 128, 0.02, 2e-4
@@ -77,15 +79,17 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def telling_terms(sample: DataFrame) -> np.ndarray:
-    """Hashes of the terms whose documents are toxic more or less often than
-    chance explains.  ``sample`` has toxic and terms, distinct in a document."""
+def model_terms(sample: DataFrame) -> np.ndarray:
+    """Hashes of the terms whose documents are toxic more or less often than chance
+    explains, and of common terms.  ``sample`` has toxic and terms, distinct in a
+    document."""
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = toxic / max(total, 1)
     counted = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
     surprise = F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
-    found = (counted.where((F.col("n") >= MIN_DOCUMENTS) & (surprise >= MIN_SURPRISE))
-             .orderBy(surprise.desc(), "term").limit(MAX_TERMS).select("term").toPandas())
+    telling = surprise >= MIN_SURPRISE
+    found = (counted.where((F.col("n") >= MIN_DOCUMENTS) & (telling | (F.col("n") >= COMMON_SHARE * total)))
+             .orderBy(F.when(telling, surprise).desc_nulls_last(), F.desc("n"), "term").limit(MAX_TERMS).select("term").toPandas())
     return np.sort(found["term"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -130,11 +134,11 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     sample = materialise(bounded_sample(known, TRAIN_ROWS, _SEED))
     rows = materialise(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # TRAIN_ROWS at most
                        .select("doc_id", "toxic", _distinct_terms("text").alias("terms")))
-    terms = telling_terms(rows)
+    terms = model_terms(rows)
     if not len(terms):
         return fit([], np.zeros(0), terms)
     chosen = F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in terms.view(np.int64).tolist()], "term long"))  # MAX_TERMS at most
-    # Each document with its telling terms only.
+    # Each document with the model's terms only.
     fitted = (rows.select("toxic", F.struct("doc_id", F.xxhash64("terms")).alias("place"), F.explode_outer("terms").alias("term"))
               .join(chosen.withColumn("known", F.col("term")), "term", "left")
               .groupBy("place").agg(F.max("toxic").alias("toxic"), F.sort_array(F.collect_set("known")).alias("terms"))

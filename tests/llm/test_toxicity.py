@@ -19,6 +19,16 @@ def test_pairs_count_beyond_single_terms():
     assert (margins > 0).tolist() == [True, False, False, True]
 
 
+def test_words_that_matter_only_together_are_learned(spark):
+    """Each word is as common in toxic documents as in others; texts and labels are made up."""
+    rng = np.random.default_rng(2)
+    kinds = rng.permutation(np.arange(4000) % 4)
+    rows = [(i, " ".join([["", "brin", "sold", "brin sold"][k], f"filler{rng.integers(5)}"]), "a") for i, k in enumerate(kinds)]
+    labels = spark.createDataFrame([(i, 1, int(k in (0, 3))) for i, k in enumerate(kinds)], "doc_id long, quality int, toxic int")
+    scored = score_documents(documents(spark, rows), labels).where("held_out").toPandas()
+    assert (np.isin(kinds[scored.doc_id], [0, 3]) == (scored.predicted == 1)).mean() > 0.97
+
+
 def test_held_out_documents_are_recognised(spark):
     insults = ["grobnik", "zultan", "fermok"]  # made up for the test
     rows = [(i, prose(i, 40) + (" " + insults[i % 3] + "! " if i % 5 == 0 else " ") + prose(i + 9000, 20), "a") for i in range(1500)]
