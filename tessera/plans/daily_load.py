@@ -43,17 +43,22 @@ def create_tables(spark: SparkSession, out: str) -> None:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/{table}/load=0")
 
 
-def _table(spark: SparkSession, out: str, table: str) -> DataFrame:
-    return spark.read.schema(f"{SCHEMAS[table]}, load string").parquet(f"{out}/{table}")
+def _finished(spark: SparkSession, out: str) -> dict[str, dt.date]:
+    """The loads in the report with their days, oldest first: one for each day
+    loaded."""
+    report = spark.read.schema(f"{SCHEMAS['report']}, load string").parquet(f"{out}/report")
+    return dict(sorted(tuple(r) for r in report.select("load", "load_day").collect()))
+
+
+def _of_loads(spark: SparkSession, out: str, table: str, loads: dict[str, dt.date]) -> DataFrame:
+    wanted = loads if table in DIMENSIONS else {day: load for load, day in loads.items()}.values()
+    return spark.read.schema(f"{SCHEMAS[table]}, load string").parquet(f"{out}/{table}").where(F.col("load").isin(list(wanted))).drop("load")
 
 
 def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """One of the tables as finished loads left it."""
-    report = _table(spark, out, "report")
-    if table not in DIMENSIONS:
-        report = report.groupBy("load_day").agg(F.max("load").alias("load"))
-    # One row for each load.
-    return _table(spark, out, table).join(F.broadcast(report.select("load")), "load", "left_semi").drop("load")
+    """One of the tables as finished loads left it: facts, rejects and report lines
+    of each day's last load, dimension rows of all."""
+    return _of_loads(spark, out, table, _finished(spark, out))
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -81,10 +86,10 @@ def rejected(rows: DataFrame, block: int = 10_000) -> DataFrame:
 
 
 def load_day(spark: SparkSession, tx: DataFrame, day: dt.date, out: str) -> None:
-    """Add the transactions of one UTC day to the tables in ``out``."""
-    create_tables(spark, out)
-    number = _table(spark, out, "report").agg(F.count(F.lit(1))).first()[0] + 1
-    load = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+    """Add the transactions of one UTC day to the tables in ``out``, which
+    ``create_tables`` made."""
+    finished = _finished(spark, out)
+    load = f"{len(finished) + 1:09d}-{uuid.uuid4().hex[:8]}"
 
     def write(rows: DataFrame, table: str) -> None:
         rows.write.parquet(f"{out}/{table}/load={load}")
@@ -95,15 +100,15 @@ def load_day(spark: SparkSession, tx: DataFrame, day: dt.date, out: str) -> None
     clean = with_balance_error(rows.where(F.col("loaded") == 1).select(*CLEAN_COLUMNS))
 
     # At most five types.
-    known = {r["transaction_type"]: r["type_id"] for r in read_loaded(spark, out, "types").collect()}
+    known = {r["transaction_type"]: r["type_id"] for r in _of_loads(spark, out, "types", finished).collect()}
     new = sorted(r["type"] for r in clean.select("type").distinct().collect() if r["type"] not in known)
     added = [(i, name) for i, name in enumerate(new, max(known.values(), default=0) + 1)]
     if added:
         write(spark.createDataFrame(added, SCHEMAS["types"]), "types")
     types = spark.createDataFrame([(i, name) for name, i in known.items()] + added, SCHEMAS["types"])
 
-    write(dim_accounts(clean).join(read_loaded(spark, out, "accounts"), "account_id", "left_anti"), "accounts")
-    write(dim_datetime(clean).join(read_loaded(spark, out, "hours"), "datetime_id", "left_anti"), "hours")
+    write(dim_accounts(clean).join(_of_loads(spark, out, "accounts", finished), "account_id", "left_anti"), "accounts")
+    write(dim_datetime(clean).join(_of_loads(spark, out, "hours", finished), "datetime_id", "left_anti"), "hours")
     write(fact_transactions(clean, types), "facts")
     write(rejected(rows), "quarantine")
     refused = F.col("copies") - F.col("loaded")

@@ -26,6 +26,7 @@ def three_days(spark, tiny):
 
 def _load(spark, tx, days):
     out = scratch_path(spark, "load")
+    daily_load.create_tables(spark, out)
     for day in days:
         daily_load.load_day(spark, tx, dt.date(1970, 1, day), out)
     return out
