@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.sql_functions import register_functions
 from tessera.plans.credit import parsed_fields, status_category
 from tessera.sources.tables import read_table
 
@@ -44,6 +45,21 @@ def cash_flow(loans: DataFrame) -> DataFrame:
                  F.sum(F.col("lent") * interest).alias("interest")))
 
 
+def payment_plan(loans: DataFrame) -> DataFrame:
+    """Every payment that each loan is due to make, written in SQL with the
+    library's own functions.  Loans without payments are those of ``cash_flow``."""
+    register_functions(loans.sparkSession)
+    return loans.sparkSession.sql("""
+        SELECT id, p.*
+        FROM (SELECT id, coalesce(CAST(loan_amnt AS DOUBLE), 0) AS lent, rate_percent(int_rate) AS percent,
+                     leading_number(term) AS months, month_start(issue_d) AS issued FROM {loans}) AS l,
+             LATERAL equal_payments(lent, percent, months, issued) AS p""", loans=loans)
+
+
+def loan_payment_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_plan(read_table(spark, data_dir, "loans"))
+
+
 def loan_cash_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_flow(read_table(spark, data_dir, "loans"))
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import repayments
 from tests.compare import assert_matches_sql
@@ -41,3 +42,25 @@ def test_tiny_and_huge_rates_keep_their_digits(spark):
 
 def test_no_loans(spark):
     assert repayments.cash_flow(spark.createDataFrame([], LOAN)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_payment_plans_add_up_to_the_cash_flow(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+
+    def by_month(rows, payments):
+        sums = rows.groupBy("due_month").agg(payments, F.sum("principal"), F.sum("interest")).orderBy("due_month").collect()
+        return [r[0] for r in sums], [x for r in sums for x in r[1:]]
+
+    months, sums = by_month(repayments.loan_payment_plan_job(spark, data_dir), F.count("number"))
+    want_months, want_sums = by_month(repayments.loan_cash_flow_job(spark, data_dir), F.sum("payments"))
+    assert months == want_months and sums == pytest.approx(want_sums)
+
+
+def test_payment_plan_has_none_one_or_several_rows(spark):
+    rows = [(1, 6.0, "0%", "3 months", "Dec-2015"), (2, 5.0, "x", "3 months", "Dec-2015"), (3, 5.0, "12%", "1 month", "Jan-2016"),
+            (4, 5.0, "1%", "none", "Jan-2016"), (5, 5.0, None, None, None)]
+    plan = repayments.payment_plan(spark.createDataFrame(rows, "id int, loan_amnt double, int_rate string, term string, issue_d string"))
+    assert [tuple(r) for r in plan.orderBy("id", "number").collect()] == [
+        (1, 1, dt.date(2016, 1, 1), 2.0, 0.0), (1, 2, dt.date(2016, 2, 1), 2.0, 0.0), (1, 3, dt.date(2016, 3, 1), 2.0, 0.0),
+        (3, 1, dt.date(2016, 2, 1), pytest.approx(5.0), pytest.approx(0.05))]
