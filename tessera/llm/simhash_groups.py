@@ -139,7 +139,8 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     shared = listed.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / LIST_BLOCK).cast("long")
     own = F.pmod(F.xxhash64("value"), F.col("blocks"))
-    met = (listed.join(shared, "list").withColumn("blocks", blocks).withColumn("own", own)
+    # Spark takes the lists for as small as the fingerprints they come from, and would broadcast them whole.
+    met = (listed.hint("merge").join(shared, "list").withColumn("blocks", blocks).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select("list", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "value"))
     where = ["list", "block_a", "block_b"]
