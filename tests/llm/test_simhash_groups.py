@@ -53,3 +53,9 @@ def test_one_of_each_group_stays(spark, texts):
     assert kept.columns == docs.columns
     assert kept.count() == len(groups)
     assert keep_one_per_group(docs.limit(0)).isEmpty()
+
+
+def test_lists_are_never_broadcast(spark):
+    """Each fingerprint stands in 70 lists, so few fingerprints make a large table."""
+    links = simhash_groups.fingerprint_links(spark.range(100).select(F.col("id").alias("value")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
