@@ -86,6 +86,14 @@ def test_streamed_windows_keep_rows_of_any_hour(spark, tiny):
     assert sorted(map(key, streamed.collect())) == sorted(map(key, fraud_stream.window_stats(tx).collect()))
 
 
+def test_alerts_of_a_table_in_several_files(spark, tiny):
+    tx, folder = read_table(spark, tiny, "transactions"), scratch_path(spark, "tables")
+    tx.repartition(3).write.parquet(f"{folder}/transactions.parquet")
+    got = fraud_stream.fraud_alert_stream_job(spark, folder)
+    assert got.count() == tx.where("isFraud = 1").count() > 0
+    assert got.exceptAll(tx.where("isFraud = 1")).isEmpty()
+
+
 def test_stratified_sample_keeps_the_column_order(spark, tiny):
     assert fraud.transaction_stratified_sample_job(spark, tiny).columns == [
         "step", "type", "amount", "nameOrig", "nameDest", "isFraud"]
