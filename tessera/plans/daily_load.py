@@ -85,6 +85,12 @@ def rejected(rows: DataFrame, block: int = 10_000) -> DataFrame:
     return blocks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), size))).select(*[f.name for f in TRANSACTION_SCHEMA], "reason")
 
 
+def new_accounts(clean: DataFrame, known: DataFrame) -> DataFrame:
+    """Accounts that are not ``known`` yet.  These grow with the data, and by the
+    size of their compressed files Spark would broadcast them."""
+    return dim_accounts(clean).join(known.hint("merge"), "account_id", "left_anti")
+
+
 def load_day(spark: SparkSession, tx: DataFrame, day: dt.date, out: str) -> None:
     """Add the transactions of one UTC day to the tables in ``out``, which
     ``create_tables`` made."""
@@ -107,7 +113,7 @@ def load_day(spark: SparkSession, tx: DataFrame, day: dt.date, out: str) -> None
         write(spark.createDataFrame(added, SCHEMAS["types"]), "types")
     types = spark.createDataFrame([(i, name) for name, i in known.items()] + added, SCHEMAS["types"])
 
-    write(dim_accounts(clean).join(_of_loads(spark, out, "accounts", finished), "account_id", "left_anti"), "accounts")
+    write(new_accounts(clean, _of_loads(spark, out, "accounts", finished)), "accounts")
     write(dim_datetime(clean).join(_of_loads(spark, out, "hours", finished), "datetime_id", "left_anti"), "hours")
     write(fact_transactions(clean, types), "facts")
     write(rejected(rows), "quarantine")

@@ -61,3 +61,10 @@ def test_unfinished_load_does_not_count(spark, three_days):
 def test_copies_are_written_in_blocks(spark, three_days):
     rows = daily_load.judged(three_days)
     assert _rows(daily_load.rejected(rows, block=4)) == _rows(daily_load.rejected(rows))
+
+
+def test_known_accounts_are_never_broadcast(spark):
+    clean = spark.createDataFrame([("C1", "M1"), ("C2", "M1")], "nameOrig string, nameDest string")
+    new = daily_load.new_accounts(clean, spark.createDataFrame([("C1",)], "account_id string"))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.account_id for r in new.collect()) == ["C2", "M1"]
