@@ -86,17 +86,23 @@ def top_tfidf_terms(docs: DataFrame, top: int = TOP_TERMS,
     return ranked.where(F.col("rank") <= top).select("doc_id", "term", "weight", F.col("rank").cast("int"))
 
 
+def term_totals(token_lists: DataFrame) -> DataFrame:
+    """(term, occurrences, df): how often each term stands in all rows and in
+    how many of them.  A row counts its distinct terms by itself, so terms are
+    summed before they are shuffled, once."""
+    each = F.transform("tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("in_row")))
+    once = F.transform(F.array_distinct("tokens"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("in_row")))
+    return (token_lists.select(F.inline(F.concat(each, once))).groupBy("term")
+                       .agg(F.sum("n").alias("occurrences"), F.sum("in_row").alias("df")))
+
+
 def vocabulary(token_lists: DataFrame, size: int = VOCABULARY_SIZE,
                min_df: int = MIN_DOCUMENT_FREQUENCY) -> list[str]:
     """The ``size`` most frequent terms (total occurrences, ties by term)
     among those in at least ``min_df`` rows.  Picked with a distributed
     top-k; only the chosen terms reach the driver."""
-    per_row = (token_lists.select(F.monotonically_increasing_id().alias("_row"),
-                                  F.explode("tokens").alias("term"))
-                          .groupBy("_row", "term").agg(F.count(F.lit(1)).alias("n")))
-    counts = per_row.groupBy("term").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("df"))
-    top = (counts.where(F.col("df") >= min_df)
-                 .orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size))
+    top = (term_totals(token_lists).where(F.col("df") >= min_df)
+                                   .orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size))
     return [r["term"] for r in top.collect()]
 
 
@@ -138,10 +144,11 @@ def topic_terms(docs: DataFrame, k: int = TOPICS, top: int = TOP_TERMS, seed: in
     """Online LDA with ``k`` topics over the bag of words of every document;
     the ``top`` terms of each topic with their weight in the topic."""
     spark = docs.sparkSession
-    token_lists = docs.select(tokens("text").alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
+    token_lists = docs.select(tokens("text").alias("tokens"))
     vocab = vocabulary(token_lists)
+    # Kept are the counts of the vocabulary, a fraction of the texts.
     vectors = (bag_of_words(token_lists, vocab)
-               .where(F.size("tokens") > 0).select("features"))
+               .where(F.size("tokens") > 0).select("features").persist(StorageLevel.MEMORY_AND_DISK))
     model = LDA(k=k, seed=seed, maxIter=20, optimizer="online", featuresCol="features").fit(vectors)
     topics = model.describeTopics(top)
     terms = spark.createDataFrame([(i, t) for i, t in enumerate(vocab)], "term_index int, term string")

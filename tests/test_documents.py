@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -35,6 +36,16 @@ def test_repeated_documents_count_again(spark):
     assert got == {("en", "red"): (3, 1), ("en", "blue"): (2, 2), ("de", "red"): (1, 1)}
 
 
+def _shuffles(df):
+    return re.findall(r"hashpartitioning\(([^)]*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_term_totals_take_one_shuffle(spark):
+    totals = documents.term_totals(spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],)], "tokens array<string>"))
+    assert _shuffles(totals) == ["term"]
+    assert sorted(map(tuple, totals.collect())) == [("a", 3, 2), ("b", 1, 1)]
+
+
 def test_quality_classifier_laws(spark, small):
     labelled, _ = duck_frame(small, "SELECT COUNT(*) FROM documents d JOIN labels l USING (doc_id) "
                                     "WHERE l.quality IS NOT NULL")
