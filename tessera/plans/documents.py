@@ -3,10 +3,10 @@ bag-of-words quality classifier and a topic model.
 
 Tokenizing is one built-in expression (lower-case, split on every run of
 characters that are neither letters nor decimal digits, drop empty pieces and
-stop words), so it runs inside generated code on the executors.  Counting is
-done with two partially aggregated group-bys: per (document, term) first,
-then per term, so even a term that occurs in every document is summed on the
-map side before anything is shuffled.  Vocabularies for the models are the
+stop words), so it runs inside generated code on the executors.  Texts are
+brought together by document before they are split, so terms are counted per
+document where they lie, and then summed per term before anything else is
+shuffled.  Vocabularies for the models are the
 distributed top terms of that count, a bounded list of a few hundred strings.
 """
 
@@ -31,21 +31,35 @@ TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 VOCABULARY_SIZE = 500
 MIN_DOCUMENT_FREQUENCY = 2
 TOP_TERMS = 10
+COMMON_TERMS = 50_000
 TOPICS = 10
 
 
 def tokens(text: str | Column) -> Column:
     """Array of lower-cased tokens without stop words; null text gives an
     empty array."""
-    col = F.col(text) if isinstance(text, str) else text
-    pieces = F.split(F.lower(F.coalesce(col, F.lit(""))), TOKEN_SEPARATOR)
-    return F.filter(pieces, lambda t: (t != F.lit("")) & ~t.isin(STOP_WORDS))
+    return F.filter(_pieces(F.col(text) if isinstance(text, str) else text), _is_token)
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), TOKEN_SEPARATOR)
+
+
+def _is_token(piece: Column) -> Column:
+    return (piece != F.lit("")) & ~piece.isin(STOP_WORDS)
+
+
+def together(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and texts with equal keys in one place.  A text becomes many
+    rows, so the partitions stay as many and small as they are set."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.select(*keys, "text").repartition(parts, *keys)
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
     """One row per (doc_id, lang, term) with its count, summed over every
     row of that document (a repeated document counts again)."""
-    exploded = docs.select("doc_id", "lang", F.explode(tokens("text")).alias("term"))
+    exploded = together(docs, "doc_id", "lang").select("doc_id", "lang", F.explode(_pieces(F.col("text"))).alias("term")).where(_is_token(F.col("term")))
     return exploded.groupBy("doc_id", "lang", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -72,16 +86,21 @@ def top_tfidf_terms(docs: DataFrame, top: int = TOP_TERMS,
     """The ``top`` terms of each document by tf * ln((N + 1) / (df + 1)),
     ties by term; N and df count distinct documents."""
     keyed = docs.where(F.col("doc_id").isNotNull())
-    tf = (keyed.select("doc_id", F.explode(tokens("text")).alias("term"))
+    tf = (together(keyed, "doc_id").select("doc_id", F.explode(_pieces(F.col("text"))).alias("term")).where(_is_token(F.col("term")))
                .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = keyed.agg(F.countDistinct("doc_id").alias("n")).first()["n"]
-    # One row per term: adaptive execution broadcasts it only when the
-    # measured vocabulary is small, otherwise both sides shuffle on term.
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
     weight = F.col("tf").cast("double") * F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
-    weighted = tf.join(df, "term").select("doc_id", "term", weight.alias("weight"))
     # A window per document: bounded by the document's distinct terms.
     order = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), F.col("term").asc())
+    # Most of a text is common terms.  A bounded list of them settles which of a
+    # document's common terms can be among its best, so that only these and the rare ones move.
+    common = df.orderBy(F.col("df").desc(), "term").limit(COMMON_TERMS)
+    hopeful = (tf.join(F.broadcast(common), "term", "left").withColumn("weight", weight).withColumn("rank", F.row_number().over(order))
+                 .where(F.col("weight").isNull() | (F.col("rank") <= top)).select("doc_id", "term", "tf"))
+    # One row per term: adaptive execution broadcasts it only when the
+    # measured vocabulary is small, otherwise both sides shuffle on term.
+    weighted = hopeful.join(df, "term").select("doc_id", "term", weight.alias("weight"))
     ranked = weighted.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select("doc_id", "term", "weight", F.col("rank").cast("int"))
 

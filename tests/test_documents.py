@@ -40,6 +40,14 @@ def _shuffles(df):
     return re.findall(r"hashpartitioning\(([^)]*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
 
 
+@pytest.mark.parametrize("common", [1, 200])
+def test_few_terms_of_a_document_move(spark, tiny, monkeypatch, common):
+    monkeypatch.setattr(documents, "COMMON_TERMS", common)
+    job = documents.document_top_tfidf_job(spark, tiny)
+    assert_matches_sql(job, tiny, documents.DOCUMENT_TOP_TFIDF_SQL)
+    assert "doc_id, term" not in _shuffles(job)
+
+
 def test_term_totals_take_one_shuffle(spark):
     totals = documents.term_totals(spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],)], "tokens array<string>"))
     assert _shuffles(totals) == ["term"]
