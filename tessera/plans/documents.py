@@ -74,7 +74,7 @@ def bigram_counts(docs: DataFrame) -> DataFrame:
     """Per (lang, bigram): occurrences and distinct documents, where a bigram
     is two tokens adjacent after stop-word removal, joined by one space."""
     grams = NGram(n=2, inputCol="tokens", outputCol="grams").transform(
-        docs.select("doc_id", "lang", tokens("text").alias("tokens")))
+        together(docs, "doc_id", "lang").select("doc_id", "lang", tokens("text").alias("tokens")))
     per_doc = (grams.select("doc_id", "lang", F.explode("grams").alias("bigram"))
                     .groupBy("doc_id", "lang", "bigram").agg(F.count(F.lit(1)).alias("n")))
     return per_doc.groupBy("lang", "bigram").agg(F.sum("n").cast("long").alias("occurrences"),

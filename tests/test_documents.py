@@ -40,6 +40,10 @@ def _shuffles(df):
     return re.findall(r"hashpartitioning\(([^)]*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_bigrams_are_summed_before_they_are_shuffled(spark, tiny):
+    assert _shuffles(documents.document_bigrams_job(spark, tiny)) == ["lang, bigram", "doc_id, lang"]
+
+
 @pytest.mark.parametrize("common", [1, 200])
 def test_few_terms_of_a_document_move(spark, tiny, monkeypatch, common):
     monkeypatch.setattr(documents, "COMMON_TERMS", common)
