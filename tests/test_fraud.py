@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,12 @@ def test_alerts_of_a_table_in_several_files(spark, tiny):
 def test_stratified_sample_keeps_the_column_order(spark, tiny):
     assert fraud.transaction_stratified_sample_job(spark, tiny).columns == [
         "step", "type", "amount", "nameOrig", "nameDest", "isFraud"]
+
+
+def test_larger_tables_take_more_tasks_for_account_features(spark, tiny, monkeypatch):
+    """No task gathers more facts because the table is larger."""
+    monkeypatch.setattr(fraud, "ACCOUNT_TASK_ROWS", 100)
+    features = fraud.fraud_account_features_job(spark, tiny)
+    tasks = -(-read_table(spark, tiny, "transactions").count() // 100)
+    assert re.search(rf"hashpartitioning\(account_id#\d+, step#\d+, other#\d+, {tasks}\)", features._jdf.queryExecution().executedPlan().toString())
+    assert_matches_sql(features, tiny, fraud.ACCOUNT_FEATURES_SQL)
